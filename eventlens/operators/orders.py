@@ -50,11 +50,13 @@ def order_milestones(events: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(events: DataFrame) -> DataFrame:
+def order_facts(events: DataFrame, streaming: bool = False) -> DataFrame:
     """One row per order with milestones, counts, customer, basket size and value.
 
     customerId, item_count and order_value come from the OrderCreated event with
     the earliest createdDate (ties by lowest line_id) and are null without one.
+    Streaming aggregation has no distinct aggregates, so with ``streaming`` the
+    distinct event ids are counted from the order's id set (a handful per order).
     """
     name = F.col("eventName")
     created = name == "OrderCreated"
@@ -67,7 +69,7 @@ def order_facts(events: DataFrame) -> DataFrame:
     agg = events.groupBy("orderId").agg(
         *[F.min(d).alias(m) for d, m in zip(S.DATE_FIELDS, MILESTONES)],
         F.count(F.lit(1)).alias("event_count"),
-        F.count_distinct("id").alias("distinct_events"),
+        (F.size(F.collect_set("id")) if streaming else F.count_distinct("id")).alias("distinct_events"),
         F.min_by(picked, pick_order).alias("_created_event"),
         F.max(stage_index(name)).alias("_max_stage"),
     )
