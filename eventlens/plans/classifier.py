@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import ml as M
-from eventlens.session import read_table
+from eventlens.session import read_lines
 from eventlens.sources.libsvm import parse_libsvm as _parse
 
 SEED = 11
@@ -17,7 +17,7 @@ TOL = 1e-4
 
 
 def points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _parse(read_table(spark, base_dir, "labelled_points"))
+    return _parse(read_lines(spark, base_dir, "labelled_points"))
 
 
 def split_points(spark: SparkSession, base_dir: str) -> DataFrame:

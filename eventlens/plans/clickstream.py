@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import clickstream as C
-from eventlens.session import read_table, use_utc
+from eventlens.session import read_lines, use_utc
 from eventlens.sources.clickstream import parse_purchase_lines as _purchases
 from eventlens.sources.clickstream import parse_visit_lines as _visits
 
 
 def visits(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return _visits(read_table(spark, base_dir, "visit_lines")).rows
+    return _visits(read_lines(spark, base_dir, "visit_lines")).rows
 
 
 def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return _purchases(read_table(spark, base_dir, "purchase_lines")).rows
+    return _purchases(read_lines(spark, base_dir, "purchase_lines")).rows
 
 
 def parse_visit_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def parse_visit_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_visit_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return _visits(read_table(spark, base_dir, "visit_lines")).rejects
+    return _visits(read_lines(spark, base_dir, "visit_lines")).rejects
 
 
 def parse_purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def parse_purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_purchase_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return _purchases(read_table(spark, base_dir, "purchase_lines")).rejects
+    return _purchases(read_lines(spark, base_dir, "purchase_lines")).rejects
 
 
 def visits_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame:

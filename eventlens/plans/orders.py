@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators import orders as O
-from eventlens.session import read_table, use_utc
+from eventlens.session import read_lines, use_utc
 from eventlens.sources.orderlog import decode_order_json as _decode_json
 from eventlens.sources.orderlog import decode_order_log as _decode_log
 from eventlens.sources.orderlog import raw_order_ids
@@ -21,12 +21,12 @@ from eventlens.sources.orderlog import raw_order_ids
 
 def log_events(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return _decode_log(read_table(spark, base_dir, "order_log_lines")).rows
+    return _decode_log(read_lines(spark, base_dir, "order_log_lines")).rows
 
 
 def json_events(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
     use_utc(spark)
-    return _decode_json(read_table(spark, base_dir, "order_json_lines"), zone=zone).rows
+    return _decode_json(read_lines(spark, base_dir, "order_json_lines"), zone=zone).rows
 
 
 def decode_order_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def decode_order_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_order_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event lines of the text log that could not be decoded, with the reason."""
     use_utc(spark)
-    return _decode_log(read_table(spark, base_dir, "order_log_lines")).rejects
+    return _decode_log(read_lines(spark, base_dir, "order_log_lines")).rejects
 
 
 def decode_order_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def decode_order_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_order_json_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return _decode_json(read_table(spark, base_dir, "order_json_lines")).rejects
+    return _decode_json(read_lines(spark, base_dir, "order_json_lines")).rejects
 
 
 def order_event_counts_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,4 +148,4 @@ def approx_fulfilment_percentiles(spark: SparkSession, base_dir: str) -> DataFra
 
 def canonical_order_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return O.canonical_order_ids(raw_order_ids(read_table(spark, base_dir, "order_log_lines")))
+    return O.canonical_order_ids(raw_order_ids(read_lines(spark, base_dir, "order_log_lines")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import prefix_label, row_to_map
 from eventlens.operators.aggregates import register_average, typed_average
 from eventlens.operators.relational import count_where, filter_between, group_avg
-from eventlens.session import read_table
+from eventlens.session import read_lines
 from eventlens.sources.people import PERSON, scan_delimited, scan_named_fields, scan_people_json
 
 # The grouped count that people_count_by_age runs over the registered view.
@@ -18,15 +18,15 @@ MEAN_SALARY_SQL = "SELECT myAverage(salary) AS average_salary FROM people"
 
 
 def people(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scan_delimited(read_table(spark, base_dir, "people_lines")).rows
+    return scan_delimited(read_lines(spark, base_dir, "people_lines")).rows
 
 
 def people_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scan_delimited(read_table(spark, base_dir, "people_lines")).rejects
+    return scan_delimited(read_lines(spark, base_dir, "people_lines")).rejects
 
 
 def people_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scan_people_json(read_table(spark, base_dir, "people_json")).rows
+    return scan_people_json(read_lines(spark, base_dir, "people_json")).rows
 
 
 def count_adults(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def teenager_value_maps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def people_names_runtime_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = scan_named_fields(read_table(spark, base_dir, "people_lines"), "name age").rows
+    rows = scan_named_fields(read_lines(spark, base_dir, "people_lines"), "name age").rows
     return rows.select("line_id", prefix_label(F.col("name")).alias("value"))
 
 

@@ -51,3 +51,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder under the shared folder for one run's outputs."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    A scan of large inputs already has far more splits than cores and is left
+    alone.  A small input stored as one Parquet row group scans as a single
+    task; redistributing its rows round-robin is one cheap shuffle that lets
+    every core share the regex and JSON work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a raw-text table (one line per row) for parsing, spread over the cores."""
+    return spread(read_table(spark, base_dir, name))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON = "reject_reason"
+SKIP = "_skip"
 
 
 @dataclass
@@ -18,8 +19,20 @@ class Parsed:
     rejects: DataFrame
 
 
+def _emit_if(cond: Column, cols: list) -> Column:
+    cols = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return F.inline(F.when(cond, F.array(F.struct(*cols))))
+
+
 def split_tagged(tagged: DataFrame, row_cols: list, raw_cols: list) -> Parsed:
-    """Split a table tagged with a nullable ``reject_reason`` into rows and rejects."""
+    """Split a table tagged with a nullable ``reject_reason`` into rows and rejects.
+
+    Rows whose optional ``_skip`` column is true go to neither side.  The split
+    emits each side through a generator instead of a filter: a filter on the
+    reason would be pushed below the projection that computes it, and Spark
+    would then evaluate the parse expressions (regexes, JSON) twice per line.
+    """
     reason = F.col(REASON)
-    return Parsed(rows=tagged.where(reason.isNull()).select(*row_cols),
-                  rejects=tagged.where(reason.isNotNull()).select(*raw_cols, REASON))
+    keep = ~F.col(SKIP) if SKIP in tagged.columns else F.lit(True)
+    return Parsed(rows=tagged.select(_emit_if(keep & reason.isNull(), row_cols)),
+                  rejects=tagged.select(_emit_if(keep & reason.isNotNull(), [*raw_cols, REASON])))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions import is_uuid, parse_event_time
-from eventlens.sources import REASON, Parsed, split_tagged
+from eventlens.sources import REASON, SKIP, Parsed, split_tagged
 
 # An order-event log line: date, time, optional padding, level, pid, ' --- [',
 # thread (greedy), '] ', event name, ':', payload.  Groups: 1 date, 2 time,
@@ -75,21 +75,24 @@ def decode_order_log(lines: DataFrame, line_col: str = "line") -> Parsed:
     lifecycle events, are skipped.  An event line is rejected when its payload is
     not one JSON object or carries an id that is not a UUID.  Each event keeps
     only its own date; customerId and items only on OrderCreated.
+
+    The header pattern runs twice per candidate line (event name, payload): a
+    non-empty name group already proves the match.  The payload is parsed once.
     """
     line = F.col(line_col)
-    name = F.regexp_extract(line, ORDER_LINE_PATTERN, 7)
-    candidates = (lines
-                  .where(line.contains(" --- [") & line.rlike(ORDER_LINE_PATTERN))
-                  .select("line_id", line_col, name.alias("_name"),
-                          F.regexp_extract(line, ORDER_LINE_PATTERN, 8).alias("_payload"))
-                  .where(F.col("_name").isin(S.EVENT_NAMES))
-                  .withColumn("_p", parse_payload(F.col("_payload"))))
-    p, nm = F.col("_p"), F.col("_name")
-    own_dates = {d: F.when(nm == ev, parse_event_time(p[d]))
-                 for ev, _, d in S.STAGES}
+    headed = (lines.where(line.contains(" --- ["))
+              .select("line_id", line_col,
+                      F.regexp_extract(line, ORDER_LINE_PATTERN, 7).alias("_name"),
+                      F.regexp_extract(line, ORDER_LINE_PATTERN, 8).alias("_payload")))
+    nm = F.col("_name")
+    known = nm.isin(S.EVENT_NAMES)
+    candidates = headed.select("line_id", line_col, "_name", "_payload", (~known).alias(SKIP),
+                               F.when(known, parse_payload(F.col("_payload"))).alias("_p"))
+    p = F.col("_p")
+    own_dates = {d: F.when(nm == ev, parse_event_time(p[d])) for ev, _, d in S.STAGES}
     tagged = candidates.select(
         *_canonical(F.col("line_id"), nm, p, own_dates, created_only=True),
-        F.col(line_col),
+        F.col(line_col), SKIP,
         F.when(not_json_object(F.col("_payload"), p), "not_json_object")
          .when(bad_ids(p), "bad_uuid").alias(REASON))
     return split_tagged(tagged, S.EVENT_COLUMNS, ["line_id", line_col])
@@ -112,9 +115,10 @@ def decode_order_json(lines: DataFrame, json_col: str = "json", zone: str = "UTC
         bad_date = bad_date | (p[d].isNotNull() & dates[d].isNull())
     malformed = not_json_object(text, p)
     tagged = (parsed
-              .where(malformed | p["eventName"].isin(S.EVENT_NAMES))
               .select(*_canonical(F.col("line_id"), p["eventName"], p, dates, created_only=False),
                       text,
+                      (~malformed & ~F.coalesce(p["eventName"].isin(S.EVENT_NAMES), F.lit(False)))
+                      .alias(SKIP),
                       F.when(malformed, "not_json_object")
                        .when(bad_ids(p), "bad_uuid")
                        .when(bad_date, "bad_date").alias(REASON)))
@@ -127,11 +131,10 @@ def raw_order_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Taken before any UUID check, exactly as written.
     """
     line = F.col(line_col)
-    payload = F.regexp_extract(line, ORDER_LINE_PATTERN, 8)
-    shaped = (lines
-              .where(line.contains(" --- [") & line.rlike(ORDER_LINE_PATTERN)
-                     & F.regexp_extract(line, ORDER_LINE_PATTERN, 7).isin(S.EVENT_NAMES))
-              .select(payload.alias("_payload"))
+    shaped = (lines.where(line.contains(" --- ["))
+              .select(F.regexp_extract(line, ORDER_LINE_PATTERN, 7).alias("_name"),
+                      F.regexp_extract(line, ORDER_LINE_PATTERN, 8).alias("_payload"))
+              .where(F.col("_name").isin(S.EVENT_NAMES))
               .select("_payload", F.from_json("_payload", S.PAYLOAD_SHAPE, _JSON_OPTIONS).alias("_s")))
     trimmed = F.trim(F.col("_payload"))
     return (shaped
