@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import cut_lineage
+
 KEY = ["clientId", "productId"]
 SECONDS_PER_DAY = 86_400
 
@@ -36,7 +38,8 @@ def _activity(visits: DataFrame, purchases: DataFrame) -> DataFrame:
 def purchase_visit_stats(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per (clientId, productId, purchase second): purchases ``np``, earlier visits
     ``visits_before`` and the latest earlier visit time ``last_visit``."""
-    act = _activity(visits, purchases)
+    # Both the in-day and the per-day branch read the compact activity table.
+    act = cut_lineage(_activity(visits, purchases))
     earlier = Window.partitionBy(*KEY, "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
     visit_ts = F.when(F.col("nv") > 0, F.col("ts"))
     in_day = act.select(*KEY, "day", "ts", "np",

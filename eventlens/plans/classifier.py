@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import ml as M
-from eventlens.session import read_lines
+from eventlens.session import cut_lineage, read_lines
 from eventlens.sources.libsvm import parse_libsvm as _parse
 
 SEED = 11
@@ -40,9 +40,16 @@ def _fit(spark: SparkSession, base_dir: str):
 
 
 def train_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit on the training split; report sizes, final objective and test ROC AUC."""
-    data, train, fit = _fit(spark, base_dir)
+    """Fit on the training split; report sizes, final objective and test ROC AUC.
+
+    The parsed, split points are cut from their lineage once, since the fit,
+    the objective, the scores and the counts each pass over them.
+    """
+    data = cut_lineage(split_points(spark, base_dir))
+    train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
+    n_features = data.select(F.max("num_features")).first()[0] or 0
+    fit = M.fit_logistic(train, n_features, REG, MAX_ITER, TOL)
     final_loss = train.agg(M.objective(train, fit.weights, REG)).first()[0]
     auc = M.roc_auc(M.score(test, fit.weights))
     n_test = test.count()

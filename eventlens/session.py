@@ -70,3 +70,14 @@ def spread(df: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a raw-text table (one line per row) for parsing, spread over the cores."""
     return spread(read_table(spark, base_dir, name))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    For an intermediate read by several branches of one plan: it is computed
+    once, later stages read the stored copy, and a lost executor costs a re-read
+    rather than a recomputation from the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
