@@ -40,3 +40,13 @@ def lines_dir(tmp_path):
 def write_table(spark, folder: str, name: str, rows, schema: str) -> None:
     """Write rows as ``<folder>/<name>.parquet`` so jobs can read them like real tables."""
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
