@@ -17,6 +17,28 @@ class Parsed:
 
     rows: DataFrame
     rejects: DataFrame
+    tagged: DataFrame | None = None
+    row_cols: list | None = None
+    raw_cols: list | None = None
+
+    def write(self, rows_path: str, rejects_path: str, mode: str = "overwrite") -> None:
+        """Write rows and rejects as Parquet tables, parsing the input once.
+
+        The tagged parse is kept on executor disks for the two writes and
+        released afterwards.
+        """
+        from pyspark import StorageLevel
+        if self.tagged is None:
+            self.rows.write.mode(mode).parquet(rows_path)
+            self.rejects.write.mode(mode).parquet(rejects_path)
+            return
+        kept = self.tagged.persist(StorageLevel.DISK_ONLY)
+        try:
+            again = split_tagged(kept, self.row_cols, self.raw_cols)
+            again.rows.write.mode(mode).parquet(rows_path)
+            again.rejects.write.mode(mode).parquet(rejects_path)
+        finally:
+            kept.unpersist()
 
 
 def _emit_if(cond: Column, cols: list) -> Column:
@@ -35,4 +57,5 @@ def split_tagged(tagged: DataFrame, row_cols: list, raw_cols: list) -> Parsed:
     reason = F.col(REASON)
     keep = ~F.col(SKIP) if SKIP in tagged.columns else F.lit(True)
     return Parsed(rows=tagged.select(_emit_if(keep & reason.isNull(), row_cols)),
-                  rejects=tagged.select(_emit_if(keep & reason.isNotNull(), [*raw_cols, REASON])))
+                  rejects=tagged.select(_emit_if(keep & reason.isNotNull(), [*raw_cols, REASON])),
+                  tagged=tagged, row_cols=list(row_cols), raw_cols=list(raw_cols))
