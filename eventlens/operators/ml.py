@@ -10,7 +10,6 @@ bias column vary.  Scores, losses and AUCs are computed as Spark aggregates.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -47,6 +46,11 @@ def dense_features(indices: Column, values: Column, n: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), n - 1), at)
 
 
+def append_bias(features: Column) -> Column:
+    """A feature array with a constant 1.0 appended (the intercept's feature)."""
+    return F.concat(features, F.array(F.lit(1.0)))
+
+
 def margin(indices: Column, values: Column, weights: list[float]) -> Column:
     """``w . x + b`` over the sparse entries, with the last weight the intercept."""
     w = F.array(*[F.lit(float(v)) for v in weights[:-1]])
@@ -78,8 +82,7 @@ def fit_logistic(train: DataFrame, num_features: int, reg: float = 0.1, max_iter
     """
     flip = uniform_hash(F.col("point_id"), flip_seed) < 0.5
     y = (F.col("label") > 0.5).cast("double")
-    x = F.concat(dense_features(F.col("indices"), F.col("values"), F.lit(num_features)),
-                 F.array(F.lit(1.0)))
+    x = append_bias(dense_features(F.col("indices"), F.col("values"), F.lit(num_features)))
     rows = train.select(
         F.when(flip, 1.0 - y).otherwise(y).alias("y"),
         array_to_vector(F.when(flip, F.transform(x, lambda v: -v)).otherwise(x)).alias("x"))
@@ -97,6 +100,11 @@ def fit_logistic(train: DataFrame, num_features: int, reg: float = 0.1, max_iter
     return FittedClassifier(weights, history, n_train, num_features)
 
 
+def loss_history(spark, fit: FittedClassifier) -> DataFrame:
+    """The objective after each iteration as ``(iteration, loss)`` rows, iteration 0 first."""
+    return spark.createDataFrame(list(enumerate(fit.loss_history)), "iteration int, loss double")
+
+
 def objective(points: DataFrame, weights: list[float], reg: float = 0.1) -> Column:
     """Aggregate column: the training objective at ``weights`` over ``points``."""
     penalty = 0.5 * reg * sum(w * w for w in weights)

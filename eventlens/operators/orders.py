@@ -86,6 +86,28 @@ def order_facts(events: DataFrame, streaming: bool = False) -> DataFrame:
     )
 
 
+def span_days(events: DataFrame, start: str, end: str) -> DataFrame:
+    """Per order: the earliest ``start`` and ``end`` milestones and the whole days between them.
+
+    ``start``/``end`` are milestone names (created, validated, approved,
+    shipped, completed).  Orders lacking either date are left out; negative
+    spans are kept; ``event_count`` is returned for gating.
+    """
+    m = order_milestones(events).where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    return m.select("orderId", "event_count", F.col(start), F.col(end),
+                    div_toward_zero(millis_between(F.col(start), F.col(end)), MILLIS_PER_DAY).alias("days"))
+
+
+def created_to_completed_days(events: DataFrame) -> DataFrame:
+    """Whole days from creation to completion per order (earliest date of each)."""
+    return span_days(events, "created", "completed")
+
+
+def approved_to_shipped_days(events: DataFrame) -> DataFrame:
+    """Whole days from approval to shipping per order (earliest date of each)."""
+    return span_days(events, "approved", "shipped")
+
+
 def event_counts(events: DataFrame, ascending: bool = False) -> DataFrame:
     """Report 1: events per eventName, by count (either direction), ties by name."""
     counts = events.groupBy("eventName").agg(F.count(F.lit(1)).alias("count"))
@@ -95,9 +117,7 @@ def event_counts(events: DataFrame, ascending: bool = False) -> DataFrame:
 
 def _span_report(events: DataFrame, start: str, end: str, gate: str,
                  counts_allowed: tuple[int, ...], k: int) -> DataFrame:
-    m = order_milestones(events)
-    days = div_toward_zero(millis_between(F.col(start), F.col(end)), MILLIS_PER_DAY)
-    m = m.where(F.col(start).isNotNull() & F.col(end).isNotNull()).withColumn("days", days)
+    m = span_days(events, start, end)
     if gate == "event_count":
         m = m.where(F.col("event_count").isin(*counts_allowed))
     elif gate == "non_negative":

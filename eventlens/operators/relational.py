@@ -20,6 +20,37 @@ def project_expr(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.select(*[e.alias(n) for n, e in exprs.items()])
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Bind a table to a record type by field name (columns reordered and cast).
+
+    ``DataFrame.to`` fills a missing nullable field with null, so names are
+    checked first: a field absent from the table is an error here.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+    st = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    missing = [f.name for f in st.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for {missing}")
+    return df.to(st)
+
+
+def filter_compare(df: DataFrame, cond: Column) -> DataFrame:
+    """Keep rows matching a comparison predicate (pushed to the scan when it can be)."""
+    return df.where(cond)
+
+
+def filter_groups(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], cond: Column) -> DataFrame:
+    """HAVING: aggregate per key and keep the groups whose aggregates satisfy ``cond``."""
+    return df.groupBy(*keys).agg(*aggs).where(cond)
+
+
+def sql_over_views(spark, query: str, **views: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword and run SQL over them."""
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rename every column by position."""
     return df.toDF(*names)

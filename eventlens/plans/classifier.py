@@ -60,7 +60,7 @@ def train_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def logistic_loss_history(spark: SparkSession, base_dir: str) -> DataFrame:
     _, _, fit = _fit(spark, base_dir)
-    return spark.createDataFrame(list(enumerate(fit.loss_history)), "iteration int, loss double")
+    return M.loss_history(spark, fit)
 
 
 def score_test_points(spark: SparkSession, base_dir: str) -> DataFrame:
