@@ -6,7 +6,6 @@ Lines are made up for the test.
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from eventlens.operators import clickstream as C
 from eventlens.operators import orders as O
