@@ -67,9 +67,25 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Columns of the raw-text input tables; declaring them skips schema inference.
+LINE_TABLES = {
+    "order_log_lines": "line_id bigint, line string",
+    "order_json_lines": "line_id bigint, json string",
+    "app_log_lines": "line_id bigint, line string",
+    "visit_lines": "line_id bigint, line string",
+    "purchase_lines": "line_id bigint, line string",
+    "paragraphs": "para_id bigint, text string",
+    "people_lines": "line_id bigint, line string",
+    "people_json": "line_id bigint, json string",
+    "labelled_points": "point_id bigint, line string",
+}
+
+
 def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a raw-text table (one line per row) for parsing, spread over the cores."""
-    return spread(read_table(spark, base_dir, name))
+    schema = LINE_TABLES.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return spread(reader.parquet(table_path(base_dir, name)))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
