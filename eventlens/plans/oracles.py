@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what the jobs return, used as independent tests.
+"""DuckDB statements that say what the jobs return, used as independent tests.
 
 Each statement reads the input tables as views named after them
 (``order_log_lines``, ``visit_lines`` ...) and returns the same columns as the

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes from the same tables."""
+"""Every job with a DuckDB statement returns what DuckDB computes from the same tables."""
 
 import importlib
 
