@@ -18,6 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import cut_lineage
+
 _MASK = 0x7FFFFFFFFFFFFFFF
 
 
@@ -139,9 +141,13 @@ def feature_auc(points: DataFrame) -> DataFrame:
 
     Rows are folded into positive and negative counts per (feature, value);
     absent entries are added back as value 0.  For each feature the AUC is
-    ``sum_v pos(v) * (neg(< v) + neg(v) / 2) / (P * N)`` with ``neg(< v)`` a
-    running sum over the feature's distinct values.  The window holds one row
-    per distinct value of one feature, never the rows themselves.
+    ``sum_v pos(v) * (neg(< v) + neg(v) / 2) / (P * N)``.
+
+    ``neg(< v)`` is a distributed prefix sum: the counts are range-partitioned
+    by (feature, value) and stored; within each range partition a running sum
+    covers the feature's values there, and a small per-(feature, partition)
+    table of totals gives the negatives in earlier partitions.  A feature with
+    very many distinct values thus spans many tasks.
     """
     pos = (F.col("label") > 0.5)
     labelled = points.select(pos.alias("pos"), "indices", "values")
@@ -159,9 +165,18 @@ def feature_auc(points: DataFrame) -> DataFrame:
                                 (n_tot - F.col("fn")).alias("nn"))
     merged = per_value.unionByName(absent).groupBy("f", "v").agg(
         F.sum("np").alias("np"), F.sum("nn").alias("nn"))
-    below = Window.partitionBy("f").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = merged.select("f", "np", "nn", F.coalesce(F.sum("nn").over(below), F.lit(0)).alias("nb"))
-    wins = ranked.groupBy("f").agg(F.sum(F.col("np") * (F.col("nb") + 0.5 * F.col("nn"))).alias("w"))
+    ordered = cut_lineage(merged.repartitionByRange("f", "v")
+                          .withColumn("part", F.spark_partition_id()))
+    offsets = (ordered.groupBy("f", "part").agg(F.sum("nn").alias("pn"))
+               .select("f", "part", F.coalesce(F.sum("pn").over(
+                   Window.partitionBy("f").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("offset")))
+    earlier = Window.partitionBy("part", "f").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ordered.select("f", "part", "np", "nn",
+                            F.coalesce(F.sum("nn").over(earlier), F.lit(0)).alias("nb"))
+    wins = (ranked.join(offsets, ["f", "part"])
+            .groupBy("f").agg(F.sum(F.col("np") * (F.col("offset") + F.col("nb") + 0.5 * F.col("nn")))
+                              .alias("w")))
     denom = p_tot * n_tot
     return wins.select(F.col("f").cast("int").alias("feature_index"),
                        F.when(denom > 0, F.col("w") / denom).alias("auc"))

@@ -83,7 +83,8 @@ def test_fit_reaches_the_minimum(spark, data_root, scale):
 
 
 def test_feature_auc_matches_brute_force(spark):
-    rows = [(i, f"{i % 2} 1:{(i * 7) % 5} 3:{(i * 3) % 4}" if i % 5 else f"{i % 2} 2:1.5") for i in range(60)]
+    rows = [(i, f"{i % 2} 1:{(i * 7) % 5} 3:{(i * 3) % 4 + i / 1000}" if i % 5 else f"{i % 2} 2:1.5")
+            for i in range(600)]
     points = parse_libsvm(spark.createDataFrame(rows, "point_id bigint, line string"))
     got = {r["feature_index"]: r["auc"] for r in M.feature_auc(points).collect()}
     local = points.collect()
