@@ -330,6 +330,23 @@ def open_orders(events: DataFrame) -> DataFrame:
                     stage_name(F.col("_max_stage")).alias("last_stage")))
 
 
+def write_lag(events: DataFrame, late_ms: int = 3_600_000, accuracy: int = 10_000) -> DataFrame:
+    """How long after its own date each kind of event was written to the log.
+
+    Needs ``logged_at`` (the header clock).  Per eventName: events with both
+    times, those written more than ``late_ms`` after their date, those stamped
+    before it, and the approximate median and the maximum lag in milliseconds.
+    """
+    lag = millis_between(own_date(events), F.col("logged_at"))
+    dated = events.select("eventName", lag.alias("lag")).where(F.col("lag").isNotNull())
+    return dated.groupBy("eventName").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum((F.col("lag") > late_ms).cast("long")).alias("late_events"),
+        F.sum((F.col("lag") < 0).cast("long")).alias("early_events"),
+        F.percentile_approx("lag", 0.5, accuracy).cast("long").alias("median_lag_ms"),
+        F.max("lag").alias("max_lag_ms"))
+
+
 def canonical_order_ids(raw_ids: DataFrame) -> DataFrame:
     """Distinct raw orderId spellings, whether each is a UUID, and its canonical form."""
     from eventlens.functions import is_uuid

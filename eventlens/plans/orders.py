@@ -149,3 +149,10 @@ def approx_fulfilment_percentiles(spark: SparkSession, base_dir: str) -> DataFra
 def canonical_order_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return O.canonical_order_ids(raw_order_ids(read_lines(spark, base_dir, "order_log_lines")))
+
+
+def order_log_write_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event kind: how long after the event's own date its log line was written."""
+    use_utc(spark)
+    rows = _decode_log(read_lines(spark, base_dir, "order_log_lines"), header_time=True).rows
+    return O.write_lag(rows)

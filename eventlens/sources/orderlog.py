@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
-from eventlens.functions import is_uuid, parse_event_time
+from eventlens.functions import LOG_TIME_FORMAT, is_uuid, parse_event_time
 from eventlens.sources import REASON, SKIP, Parsed, split_tagged
 
 # An order-event log line: date, time, optional padding, level, pid, ' --- [',
@@ -68,7 +68,7 @@ def _canonical(line_id: Column, name: Column, p: Column, dates: dict[str, Column
     ] + [dates[d].alias(d) for d in S.DATE_FIELDS]
 
 
-def decode_order_log(lines: DataFrame, line_col: str = "line") -> Parsed:
+def decode_order_log(lines: DataFrame, line_col: str = "line", header_time: bool = False) -> Parsed:
     """Decode order-event log lines into canonical events.
 
     Lines that are not event lines, or whose event name is not one of the five
@@ -78,6 +78,8 @@ def decode_order_log(lines: DataFrame, line_col: str = "line") -> Parsed:
 
     The header pattern runs twice per candidate line (event name, payload): a
     non-empty name group already proves the match.  The payload is parsed once.
+    With ``header_time`` the rows also carry ``logged_at``, the writer's clock
+    from the line header (one more pattern run per line).
     """
     line = F.col(line_col)
     headed = (lines.where(line.contains(" --- ["))
@@ -86,16 +88,22 @@ def decode_order_log(lines: DataFrame, line_col: str = "line") -> Parsed:
                       F.regexp_extract(line, ORDER_LINE_PATTERN, 8).alias("_payload")))
     nm = F.col("_name")
     known = nm.isin(S.EVENT_NAMES)
+    logged = []
+    if header_time:
+        stamp = F.concat_ws(" ", F.regexp_extract(line, ORDER_LINE_PATTERN, 1),
+                            F.regexp_extract(line, ORDER_LINE_PATTERN, 2))
+        logged = [F.when(known, F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT))).alias("logged_at")]
     candidates = headed.select("line_id", line_col, "_name", "_payload", (~known).alias(SKIP),
-                               F.when(known, parse_payload(F.col("_payload"))).alias("_p"))
+                               F.when(known, parse_payload(F.col("_payload"))).alias("_p"), *logged)
     p = F.col("_p")
     own_dates = {d: F.when(nm == ev, parse_event_time(p[d])) for ev, _, d in S.STAGES}
+    extra = ["logged_at"] if header_time else []
     tagged = candidates.select(
         *_canonical(F.col("line_id"), nm, p, own_dates, created_only=True),
-        F.col(line_col), SKIP,
+        *extra, F.col(line_col), SKIP,
         F.when(not_json_object(F.col("_payload"), p), "not_json_object")
          .when(bad_ids(p), "bad_uuid").alias(REASON))
-    return split_tagged(tagged, S.EVENT_COLUMNS, ["line_id", line_col])
+    return split_tagged(tagged, S.EVENT_COLUMNS + extra, ["line_id", line_col])
 
 
 def decode_order_json(lines: DataFrame, json_col: str = "json", zone: str = "UTC") -> Parsed:

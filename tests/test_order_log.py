@@ -199,3 +199,20 @@ def test_duplicates_tell_replays_from_conflicts(spark):
     got = {r["id"]: (r["occurrences"], r["order_ids"], r["identical"]) for r in O.duplicate_events(events).collect()}
     assert got == {uid(1, "e000"): (2, 1, True), uid(2, "e000"): (2, 1, False)}
     assert events.where(F.col("id").isNull()).count() == 0
+
+
+def test_write_lag_compares_header_clock_with_event_date(spark):
+    a = uid(1, "aaaa")
+    lines = [
+        line("OrderCreated", payload("OrderCreated", 1, a, "createdDate", "2024-01-01T00:00:00.000Z"),
+             ts="2024-01-01 00:00:00.250"),
+        line("OrderShipped", payload("OrderShipped", 2, a, "shippedDate", "2024-01-01T00:00:00.000Z"),
+             ts="2024-01-03 00:00:00.000"),
+        line("OrderShipped", payload("OrderShipped", 3, a, "shippedDate", "2024-01-01T00:00:01.000Z"),
+             ts="2024-01-01 00:00:00.000"),
+    ]
+    rows = decode_order_log(table(spark, lines), header_time=True).rows
+    assert rows.columns[-1] == "logged_at"
+    got = {r["eventName"]: tuple(r)[1:] for r in O.write_lag(rows).collect()}
+    assert got["OrderCreated"] == (1, 0, 0, 250, 250)
+    assert got["OrderShipped"][:3] == (2, 1, 1) and got["OrderShipped"][4] == 2 * 86_400_000
