@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.relational import ROWS_PER_SALT, salted_join
 from eventlens.session import cut_lineage
 
 KEY = ["clientId", "productId"]
@@ -77,20 +78,21 @@ def latest_visit_before_purchase(visits: DataFrame, purchases: DataFrame) -> Dat
                          F.coalesce("visits_before", F.lit(0)).cast("long").alias("visits_before"))
 
 
-def prior_visit_pairs(visits: DataFrame, purchases: DataFrame) -> DataFrame:
+def prior_visit_pairs(visits: DataFrame, purchases: DataFrame,
+                      rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Every (purchase, strictly earlier visit) pair on the same key.
 
-    The output itself is quadratic in a hot key's rows; the equi-join on the key
-    with the time condition lets AQE split skewed key partitions across tasks.
+    The output is quadratic in a hot key's rows by definition.  The join is
+    salted: a key's visits beyond ``rows_per_salt`` are dealt over several
+    tasks, each joined with all of the key's purchases.
     """
+    v = visits.select(F.col("line_id").alias("visit_line_id"), *KEY, F.col("date").alias("visit_date"))
     p = purchases.select(F.col("line_id").alias("purchase_line_id"), *KEY,
                          F.col("date").alias("purchase_date"))
-    v = visits.select(F.col("line_id").alias("visit_line_id"),
-                      F.col("clientId").alias("_vc"), F.col("productId").alias("_vp"),
-                      F.col("date").alias("visit_date"))
-    cond = ((p.clientId == v._vc) & (p.productId == v._vp) & (v.visit_date < p.purchase_date))
-    return p.join(v, cond, "inner").select("purchase_line_id", "visit_line_id", *KEY,
-                                           "purchase_date", "visit_date")
+    joined = salted_join(v, p, KEY, "inner", F.col("_l.visit_date") < F.col("_r.purchase_date"),
+                         rows_per_salt=rows_per_salt)
+    return joined.select("_r.purchase_line_id", "_l.visit_line_id", "_r.clientId", "_r.productId",
+                         "_r.purchase_date", "_l.visit_date")
 
 
 def product_conversion(visits: DataFrame, purchases: DataFrame) -> DataFrame:

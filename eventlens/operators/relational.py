@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Largest lookup table, in rows, that ``broadcast_lookup`` ships to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+# Rows of one key that a single join task takes before the key is split.
+ROWS_PER_SALT = 200_000
 
 
 def project(df: DataFrame, *cols) -> DataFrame:
@@ -161,3 +163,45 @@ def broadcast_lookup(df: DataFrame, small: DataFrame, on, how: str = "left",
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return df.join(small, on, how)
+
+
+def salted_join(split: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner",
+                cond: Column | None = None, rows_per_salt: int = ROWS_PER_SALT,
+                max_hot_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Equi-join on ``keys`` that spreads each hot key of ``split`` over several tasks.
+
+    A key with more than ``rows_per_salt`` rows in ``split`` gets
+    ``ceil(rows / rows_per_salt)`` salts: its ``split`` rows are dealt to the
+    salts by a hash of the whole row (stable on recomputation) and its
+    ``other`` rows are copied to every salt.  The hot-key list has at most
+    ``rows(split) / rows_per_salt`` entries, so it is broadcast; beyond
+    ``max_hot_keys`` the plain join is used and left to AQE's skew handling.
+    ``how`` is ``inner`` or ``left`` (``split`` is the preserved side);
+    ``cond`` is an extra join condition over both sides' columns.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join keeps only the split side: use inner or left")
+    on = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
+    counts = split.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (counts.where(F.col("_n") > rows_per_salt)
+           .select(*keys, F.ceil(F.col("_n") / rows_per_salt).cast("int").alias("_salts")))
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        cond_all = on + ([cond] if cond is not None else [])
+        return split.alias("_l").join(other.alias("_r"), _and(cond_all), how)
+    hot_b = F.broadcast(hot)
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    left = (split.join(hot_b, list(keys), "left")
+            .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in split.columns]), salts))
+            .drop("_salts"))
+    right = (other.join(hot_b, list(keys), "left")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"))
+    cond_all = on + [F.col("_l._salt") == F.col("_r._salt")] + ([cond] if cond is not None else [])
+    return left.alias("_l").join(right.alias("_r"), _and(cond_all), how)
+
+
+def _and(conds: Sequence[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.relational import (broadcast_lookup, combine_sum_count, group_sum_count,
-                                            join_inner, join_left, join_right)
+                                            salted_join)
 from eventlens.session import read_table
 
 
@@ -29,24 +29,30 @@ def store_addresses_grouped(spark: SparkSession, base_dir: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("rows"))
 
 
-def _pairs(spark, base_dir, joiner, keep_from):
+def _pairs(spark, base_dir, how):
+    """Address-rating pairs by exact store name, hot stores salted over several tasks.
+
+    The preserved side of an outer join is the one split by salt: addresses
+    for inner and left joins, ratings for the right join.
+    """
     a, r = addresses(spark, base_dir), ratings(spark, base_dir)
-    r = r.withColumnRenamed("store_name", "_r_name")
-    j = joiner(a, r, a.store_name == r._r_name)
-    name = F.col("_r_name") if keep_from == "rating" else F.col("store_name")
-    return j.select(name.alias("store_name"), "address", "rating")
+    if how == "right":
+        j = salted_join(r, a, ["store_name"], "left")
+        return j.select("_l.store_name", "_r.address", "_l.rating")
+    j = salted_join(a, r, ["store_name"], how)
+    return j.select("_l.store_name", "_l.address", "_r.rating")
 
 
 def store_join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pairs(spark, base_dir, join_inner, "address")
+    return _pairs(spark, base_dir, "inner")
 
 
 def store_join_left(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pairs(spark, base_dir, join_left, "address")
+    return _pairs(spark, base_dir, "left")
 
 
 def store_join_right(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pairs(spark, base_dir, join_right, "rating")
+    return _pairs(spark, base_dir, "right")
 
 
 def store_rating_sum_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,6 +58,9 @@ def test_pair_counts_match_brute_force(spark):
     got = {(r["clientId"], r["productId"]): r["visits_before"] for r in C.visits_before_purchase(v, p).collect()}
     assert got == want
     assert C.prior_visit_pairs(v, p).count() == sum(want.values())
+    salted = C.prior_visit_pairs(v, p, rows_per_salt=20)
+    assert salted.count() == sum(want.values())
+    assert salted.exceptAll(C.prior_visit_pairs(v, p)).count() == 0
     latest = {r["purchase_line_id"]: (r["last_visit"], r["visits_before"], r["gap_s"])
               for r in C.latest_visit_before_purchase(v, p).collect()}
     assert len(latest) == len(purchases)

@@ -1,10 +1,12 @@
 """Nested flattening and explosion; store joins and partition-independent combining."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import plan_text
 from eventlens.operators.nested import explode_array, flat_columns, flatten_schema
-from eventlens.operators.relational import broadcast_lookup, combine_sum_count, group_sum_count, top_k
+from eventlens.operators.relational import (broadcast_lookup, combine_sum_count, group_sum_count,
+                                            salted_join, top_k)
 
 ROSTER = ("roster_id bigint, department struct<id:string, name:string>, "
           "employees array<struct<firstName:string, lastName:string, email:string, salary:int>>")
@@ -52,3 +54,16 @@ def test_top_k_ranks_without_a_global_sort(spark):
     df = spark.range(1000).select((F.col("id") % 97).alias("v"), F.col("id"))
     got = top_k(df, [F.col("v").desc(), F.col("id").asc()], 3).collect()
     assert [(r["rank"], r["v"], r["id"]) for r in got] == [(1, 96, 96), (2, 96, 193), (3, 96, 290)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_plain_join(spark, how):
+    big = spark.createDataFrame([("hot", f"a{i}") for i in range(300)] + [("cold", "c"), (None, "n"), ("hot", "a1")],
+                                "k string, a string")
+    small = spark.createDataFrame([("hot", 1.0), ("hot", 2.0), ("cold", 3.0), ("none", 4.0), (None, 5.0)],
+                                  "k string, r double")
+    plain = (big.alias("x").join(small.alias("y"), F.col("x.k") == F.col("y.k"), how)
+             .select("x.k", "x.a", "y.r"))
+    salted = salted_join(big, small, ["k"], how, rows_per_salt=50).select("_l.k", "_l.a", "_r.r")
+    assert "Expand" in plan_text(salted) or "Generate" in plan_text(salted)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
