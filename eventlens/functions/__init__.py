@@ -6,6 +6,8 @@ None of these needs a Python UDF; each returns a ``Column`` to use in
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,7 +49,6 @@ def strip_punctuation(word) -> Column:
 
 def split_fields(line, sep: str) -> Column:
     """Split at every ``sep`` (a single literal character) and drop trailing empty fields."""
-    import re
     esc = re.escape(sep)
     stripped = F.regexp_replace(_col(line), f"(?:{esc})+$", "")
     return (F.when(stripped == "", F.when(_col(line) == "", F.array(F.lit("")))
@@ -77,6 +78,7 @@ def prefix_label(value, prefix: str = "Name: ") -> Column:
 
 
 def is_uuid(text) -> Column:
+    """True when the text is a UUID (8-4-4-4-12 hex digits, any case)."""
     return _col(text).rlike(UUID_PATTERN)
 
 

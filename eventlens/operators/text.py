@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import WORD_PUNCTUATION, tokenize
+from eventlens.functions import strip_punctuation, tokenize
 from eventlens.operators.relational import top_k
 
 
 def words(texts: DataFrame, col: str = "text") -> DataFrame:
     """One row per token, punctuation ``- + . ^ : ,`` deleted; case and Unicode form kept."""
-    cleaned = F.transform(tokenize(F.col(col)), lambda w: F.regexp_replace(w, WORD_PUNCTUATION, ""))
+    cleaned = F.transform(tokenize(F.col(col)), strip_punctuation)
     return texts.select(F.explode(cleaned).alias("word"))
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions import prefix_label, row_to_map
 from eventlens.operators.aggregates import register_average, typed_average
-from eventlens.operators.relational import count_where, filter_between, group_avg
+from eventlens.operators.relational import conform, count_where, filter_between, group_avg
 from eventlens.session import read_lines
 from eventlens.sources.people import PERSON, scan_delimited, scan_named_fields, scan_people_json
 
@@ -68,14 +69,8 @@ def people_avg_age_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def people_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bind the JSON people to the (name, age) record by field name."""
-    rows = people_json(spark, base_dir)
-    return rows.select("line_id", *[F.col(f.name) for f in PERSON.fields]).to(
-        _with_line_id(PERSON))
-
-
-def _with_line_id(schema):
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField("line_id", T.LongType())] + schema.fields)
+    record = T.StructType([T.StructField("line_id", T.LongType())] + PERSON.fields)
+    return conform(people_json(spark, base_dir), record)
 
 
 def mean_salary_sql_function(spark: SparkSession, base_dir: str) -> DataFrame:
