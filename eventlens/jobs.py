@@ -1,8 +1,9 @@
 """Command-line runner: ``python -m eventlens.jobs NAME --input DIR --output DIR``.
 
 Runs one job over the tables in ``--input`` (``<table>.parquet`` each) and
-writes its result as Parquet to ``<output>/<NAME>``.  Parsing jobs also write
-the lines they set aside to ``<output>/<NAME>_rejects``.  Streaming jobs run
+writes its result as Parquet to ``<output>/<NAME>``.  Parsing jobs write their
+rows to ``<output>/<NAME>/rows`` and the lines they set aside to
+``<output>/<NAME>/rejects``.  Streaming jobs run
 until their input folders are drained (``--available-now``, the default) or
 keep running.
 """
@@ -15,25 +16,15 @@ import inspect
 from pyspark.sql import SparkSession
 
 from eventlens.plans import classifier, clickstream, generators, logs, orders, people, rosters, stores
-from eventlens.session import read_lines, use_utc
-from eventlens.sources.applog import parse_app_log
-from eventlens.sources.clickstream import parse_purchase_lines, parse_visit_lines
-from eventlens.sources.orderlog import decode_order_json, decode_order_log
-from eventlens.sources.people import scan_delimited
+from eventlens.session import use_utc
 
 _MODULES = [orders, clickstream, logs, rosters, people, stores, classifier, generators]
 _HELPERS = {"log_events", "json_events", "visits", "purchases", "people", "people_json", "addresses",
             "ratings", "points", "split_points", "teenagers"}
 
-# Parsing jobs: the table they read and the parser whose rejects they also write.
-PARSERS = {
-    "decode_order_log": ("order_log_lines", decode_order_log),
-    "decode_order_json": ("order_json_lines", decode_order_json),
-    "parse_visit_lines": ("visit_lines", parse_visit_lines),
-    "parse_purchase_lines": ("purchase_lines", parse_purchase_lines),
-    "parse_app_log": ("app_log_lines", parse_app_log),
-    "count_adults": ("people_lines", scan_delimited),
-}
+# Jobs that store their rows together with the lines they set aside.
+WRITES_OUTPUTS = {"decode_order_log", "decode_order_json", "parse_visit_lines", "parse_purchase_lines",
+                  "parse_app_log", "count_adults", "order_lifecycle_facts"}
 
 
 def batch_jobs() -> dict:
@@ -48,17 +39,15 @@ def batch_jobs() -> dict:
 
 
 def run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> None:
+    """Run one job; parsing jobs write rows and rejects under ``<output>/<name>``."""
     use_utc(spark)
-    jobs = batch_jobs()
-    if name in PARSERS and name != "count_adults":
-        table, parser = PARSERS[name]
-        parser(read_lines(spark, input_dir, table)).write(f"{output_dir}/{name}", f"{output_dir}/{name}_rejects")
+    job = batch_jobs()[name]
+    if name in WRITES_OUTPUTS:
+        result = job(spark, input_dir, out_dir=f"{output_dir}/{name}")
+        if name == "count_adults":
+            result.write.mode("overwrite").parquet(f"{output_dir}/{name}/result")
         return
-    jobs[name](spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/{name}")
-    if name in PARSERS:
-        table, parser = PARSERS[name]
-        parser(read_lines(spark, input_dir, table)).rejects.write.mode("overwrite") \
-            .parquet(f"{output_dir}/{name}_rejects")
+    job(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/{name}")
 
 
 def main(argv=None) -> None:

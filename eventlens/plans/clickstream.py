@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import clickstream as C
-from eventlens.session import read_lines, use_utc
+from eventlens.session import read_lines, stored, use_utc
 from eventlens.sources.clickstream import parse_purchase_lines as _purchases
 from eventlens.sources.clickstream import parse_visit_lines as _visits
 
@@ -20,8 +20,10 @@ def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return _purchases(read_lines(spark, base_dir, "purchase_lines")).rows
 
 
-def parse_visit_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return visits(spark, base_dir)
+def parse_visit_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed visits; with ``out_dir`` the visits and rejected lines are written there."""
+    use_utc(spark)
+    return stored(_visits(read_lines(spark, base_dir, "visit_lines")), out_dir)
 
 
 def parse_visit_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,8 +31,10 @@ def parse_visit_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return _visits(read_lines(spark, base_dir, "visit_lines")).rejects
 
 
-def parse_purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return purchases(spark, base_dir)
+def parse_purchase_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed purchases; with ``out_dir`` the purchases and rejected lines are written there."""
+    use_utc(spark)
+    return stored(_purchases(read_lines(spark, base_dir, "purchase_lines")), out_dir)
 
 
 def parse_purchase_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators import orders as O
-from eventlens.session import read_lines, use_utc
+from eventlens.session import read_lines, stored, use_utc
 from eventlens.sources.orderlog import decode_order_json as _decode_json
 from eventlens.sources.orderlog import decode_order_log as _decode_log
 from eventlens.sources.orderlog import raw_order_ids
@@ -29,9 +29,13 @@ def json_events(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFr
     return _decode_json(read_lines(spark, base_dir, "order_json_lines"), zone=zone).rows
 
 
-def decode_order_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Canonical events decoded from the text log, one per event line."""
-    return log_events(spark, base_dir)
+def decode_order_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Canonical events decoded from the text log, one per event line.
+
+    With ``out_dir`` the events and the rejected lines are written there as tables.
+    """
+    use_utc(spark)
+    return stored(_decode_log(read_lines(spark, base_dir, "order_log_lines")), out_dir)
 
 
 def decode_order_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,9 +44,13 @@ def decode_order_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return _decode_log(read_lines(spark, base_dir, "order_log_lines")).rejects
 
 
-def decode_order_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Canonical events decoded from the JSON-lines feed, one per kept line."""
-    return json_events(spark, base_dir)
+def decode_order_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Canonical events decoded from the JSON-lines feed, one per kept line.
+
+    With ``out_dir`` the events and the rejected lines are written there as tables.
+    """
+    use_utc(spark)
+    return stored(_decode_json(read_lines(spark, base_dir, "order_json_lines")), out_dir)
 
 
 def decode_order_json_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,8 +102,13 @@ def union_order_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.unionByName(js)
 
 
-def order_lifecycle_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.order_facts(log_events(spark, base_dir))
+def order_lifecycle_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per order; with ``out_dir`` also written there as a table."""
+    facts = O.order_facts(log_events(spark, base_dir))
+    if not out_dir:
+        return facts
+    facts.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    return spark.read.parquet(f"{out_dir}/orders")
 
 
 def order_stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from eventlens.functions import prefix_label, row_to_map
 from eventlens.operators.aggregates import register_average, typed_average
 from eventlens.operators.relational import conform, count_where, filter_between, group_avg
-from eventlens.session import read_lines
+from eventlens.session import read_lines, stored
 from eventlens.sources.people import PERSON, scan_delimited, scan_named_fields, scan_people_json
 
 # The grouped count that people_count_by_age runs over the registered view.
@@ -30,8 +30,10 @@ def people_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_people_json(read_lines(spark, base_dir, "people_json")).rows
 
 
-def count_adults(spark: SparkSession, base_dir: str) -> DataFrame:
-    return count_where(people(spark, base_dir), F.col("age") >= 18, "adults")
+def count_adults(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """People aged 18 or more; with ``out_dir`` the parsed people and rejected lines are written there."""
+    rows = stored(scan_delimited(read_lines(spark, base_dir, "people_lines")), out_dir)
+    return count_where(rows, F.col("age") >= 18, "adults")
 
 
 def teenagers(spark: SparkSession, base_dir: str) -> DataFrame:

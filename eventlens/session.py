@@ -97,3 +97,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(parsed, out_dir: str | None):
+    """The rows of a parse; with ``out_dir``, first written there with their rejects.
+
+    Rows go to ``<out_dir>/rows`` and rejected lines to ``<out_dir>/rejects``
+    (one parse for both); the stored rows are returned.
+    """
+    if not out_dir:
+        return parsed.rows
+    parsed.write(f"{out_dir}/rows", f"{out_dir}/rejects")
+    return parsed.rows.sparkSession.read.parquet(f"{out_dir}/rows")
