@@ -42,3 +42,20 @@ def test_groups_and_views(spark):
     got = R.sql_over_views(spark, "SELECT k, COUNT(*) AS c FROM t GROUP BY k", t=df)
     assert sorted(map(tuple, got.collect()), key=str) == sorted([("a", 2), ("b", 1), (None, 1)], key=str)
     assert R.count_where(df, F.col("v") >= 2).first()[0] == 2
+
+
+def test_parsing_jobs_store_rows_and_rejects(spark, data_root, tmp_path):
+    from eventlens.plans import clickstream, orders
+    base = f"{data_root}/sf0.001"
+    out = str(tmp_path / "events")
+    rows = orders.decode_order_log(spark, base, out_dir=out)
+    assert rows.count() == orders.decode_order_log(spark, base).count()
+    assert spark.read.parquet(f"{out}/rejects").count() == orders.decode_order_log_rejects(spark, base).count()
+    visits = clickstream.parse_visit_lines(spark, base, out_dir=str(tmp_path / "visits"))
+    assert visits.count() + spark.read.parquet(str(tmp_path / "visits" / "rejects")).count() == \
+        read_lines_count(spark, base, "visit_lines")
+
+
+def read_lines_count(spark, base, name):
+    from eventlens.session import read_table
+    return read_table(spark, base, name).count()
