@@ -61,10 +61,13 @@ def spread(df: DataFrame) -> DataFrame:
     task; redistributing its rows round-robin is one cheap shuffle that lets
     every core share the regex and JSON work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as it is split.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 # Columns of the raw-text input tables; declaring them skips schema inference.
