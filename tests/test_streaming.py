@@ -13,6 +13,7 @@ from eventlens.sources.clickstream import parse_purchase_lines, parse_visit_line
 from eventlens.sources.orderlog import decode_order_log
 from eventlens.streaming import clickstream as SC
 from eventlens.streaming import orders as SO
+from eventlens.streaming.upsert import compact
 
 
 def uid(n):
@@ -60,6 +61,9 @@ def test_order_streams_survive_a_restart(spark, tmp_path):
     assert facts.exceptAll(expect.select(facts.columns)).count() == 0
     assert expect.select(facts.columns).exceptAll(facts).count() == 0
     assert spark.read.parquet(f"{tmp_path}/rj1").count() == 1
+    compact(spark, f"{tmp_path}/facts", ["orderId"], f"{tmp_path}/facts-snapshot")
+    snapshot = spark.read.parquet(f"{tmp_path}/facts-snapshot")
+    assert snapshot.exceptAll(facts).count() == 0 and facts.exceptAll(snapshot).count() == 0
 
 
 def test_visit_stream_accepts_visits_after_their_purchases(spark, tmp_path):
