@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
+from eventlens.session import cut_lineage
 
 # Item categories of generated baskets.
 CATEGORIES = ["ACCESSORIES", "PERIPHERALS", "COMPUTERS", "SOFTWARE", "LAPTOPS"]
@@ -51,12 +52,22 @@ def _ts(value: dt.datetime) -> Column:
 def index_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-null values of ``col`` with a dense 0-based index in sorted order.
 
-    A distributed sort followed by ``zipWithIndex``, which numbers rows from
-    per-partition counts; no partition or driver holds the whole list.
+    The values are range-partitioned and sorted, stored (so row positions are
+    fixed), and numbered as the partition's offset plus the position inside
+    the partition; the offsets come from a table with one row per partition.
+    No partition or the driver holds the whole list.
     """
-    values = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
-    indexed = values.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1]))
-    return indexed.toDF(f"{col} string, idx long")
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    ordered = cut_lineage(values.repartitionByRange(col).sortWithinPartitions(col)
+                          .select(col, F.spark_partition_id().alias("_p"),
+                                  F.monotonically_increasing_id().alias("_m")))
+    sizes = ordered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    # monotonically_increasing_id puts the partition id in the upper 31 bits.
+    pos = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return (ordered.join(F.broadcast(offsets), "_p")
+            .select(col, (F.col("_off") + pos).cast("long").alias("idx")))
 
 
 def generate_order_events(spark: SparkSession, customers: DataFrame, n_orders: int, seed: int,

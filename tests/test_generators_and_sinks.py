@@ -87,3 +87,10 @@ def test_writers_round_trip(spark, tmp_path):
     js = sinks.write_order_json(events, f"{tmp_path}/json")
     jback = decode_order_json(js).rows.select(cols)
     assert jback.exceptAll(events.select(cols)).count() == 0 and events.select(cols).exceptAll(jback).count() == 0
+
+
+def test_index_values_is_dense_and_sorted(spark):
+    names = [f"k{i:05d}" for i in range(2000)]
+    df = spark.createDataFrame([(n,) for n in names * 2] + [(None,)], "k string").repartition(9)
+    got = sorted((r["idx"], r["k"]) for r in synth.index_values(df, "k").collect())
+    assert got == list(enumerate(sorted(names)))
