@@ -59,3 +59,15 @@ def test_parsing_jobs_store_rows_and_rejects(spark, data_root, tmp_path):
 def read_lines_count(spark, base, name):
     from eventlens.session import read_table
     return read_table(spark, base, name).count()
+
+
+def test_runner_writes_results_and_rejects(spark, data_root, tmp_path):
+    from eventlens import jobs
+    base, out = f"{data_root}/sf0.001", str(tmp_path)
+    assert {"decode_order_log", "top_words", "visits_before_purchase"} <= set(jobs.batch_jobs())
+    jobs.run(spark, "top_words", base, out)
+    assert spark.read.parquet(f"{out}/top_words").count() == 3
+    jobs.run(spark, "parse_app_log", base, out)
+    parsed = spark.read.parquet(f"{out}/parse_app_log/rows").count()
+    rejected = spark.read.parquet(f"{out}/parse_app_log/rejects").count()
+    assert parsed + rejected == read_lines_count(spark, base, "app_log_lines")
