@@ -1,11 +1,11 @@
 """Command-line runner: ``python -m eventlens.jobs NAME --input DIR --output DIR``.
 
-Runs one job over the tables in ``--input`` (``<table>.parquet`` each) and
-writes its result as Parquet to ``<output>/<NAME>``.  Parsing jobs write their
+Runs one batch job over the tables in ``--input`` (``<table>.parquet`` each)
+and writes its result as Parquet to ``<output>/<NAME>``.  Parsing jobs write their
 rows to ``<output>/<NAME>/rows`` and the lines they set aside to
-``<output>/<NAME>/rejects``.  Streaming jobs run
-until their input folders are drained (``--available-now``, the default) or
-keep running.
+``<output>/<NAME>/rejects``.  Streaming jobs (``stream_*``) read landing
+folders (``--source``, ``--purchases``), keep state in ``--checkpoint`` and run
+until the folders are drained, or keep running with ``--continuous``.
 """
 
 from __future__ import annotations
@@ -50,14 +50,49 @@ def run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> None
     job(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/{name}")
 
 
+STREAMS = ["stream_order_event_counts", "stream_order_facts", "stream_visits_before_purchase"]
+
+
+def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpoint: str,
+               purchases: str | None = None, available_now: bool = True) -> None:
+    """Start a streaming job over landing folders; drain them or keep running."""
+    from eventlens.streaming import clickstream as sc
+    from eventlens.streaming import orders as so
+    rejects = f"{output}/rejects"
+    if name == "stream_order_event_counts":
+        queries = so.order_event_counts_stream(spark, source, f"{output}/counts", checkpoint, rejects,
+                                               available_now=available_now)
+    elif name == "stream_order_facts":
+        queries = so.order_facts_stream(spark, source, f"{output}/orders", checkpoint, rejects,
+                                        available_now=available_now)
+    else:
+        if not purchases:
+            raise SystemExit("--purchases is required for stream_visits_before_purchase")
+        queries = sc.visits_before_purchase_stream(spark, source, purchases, f"{output}/pairs", checkpoint,
+                                                   rejects, available_now=available_now)
+    so.run_until_idle(queries)
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    ap.add_argument("name", choices=sorted(batch_jobs()))
-    ap.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
+    ap.add_argument("name", choices=sorted(batch_jobs()) + STREAMS)
+    ap.add_argument("--input", help="folder holding <table>.parquet inputs (batch jobs)")
     ap.add_argument("--output", required=True, help="folder for result tables")
+    ap.add_argument("--source", help="landing folder of (line_id, line) Parquet files (streams)")
+    ap.add_argument("--purchases", help="landing folder of purchase lines (visit stream)")
+    ap.add_argument("--checkpoint", help="checkpoint folder (streams)")
+    ap.add_argument("--continuous", action="store_true", help="keep a stream running")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"eventlens-{args.name}").getOrCreate()
-    run(spark, args.name, args.input, args.output)
+    if args.name in STREAMS:
+        if not (args.source and args.checkpoint):
+            raise SystemExit("streams need --source and --checkpoint")
+        run_stream(spark, args.name, args.source, args.output, args.checkpoint, args.purchases,
+                   available_now=not args.continuous)
+    else:
+        if not args.input:
+            raise SystemExit("batch jobs need --input")
+        run(spark, args.name, args.input, args.output)
 
 
 if __name__ == "__main__":

@@ -84,3 +84,11 @@ def test_visit_stream_accepts_visits_after_their_purchases(spark, tmp_path):
     p = parse_purchase_lines(spark.createDataFrame(list(enumerate(purchases)), "line_id bigint, line string")).rows
     assert got == sorted(tuple(r) for r in C.visits_before_purchase(v, p).collect())
     assert spark.read.parquet(f"{tmp_path}/rj/purchases").count() == 1
+
+
+def test_command_line_stream(spark, tmp_path):
+    from eventlens import jobs
+    land(spark, f"{tmp_path}/in", order_lines(), 0)
+    jobs.run_stream(spark, "stream_order_event_counts", f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck")
+    got = SO.read_event_counts(spark, f"{tmp_path}/out/counts").collect()
+    assert sum(r["count"] for r in got) == 30 * 3 + 1
