@@ -21,6 +21,18 @@ class Parsed:
     row_cols: list | None = None
     raw_cols: list | None = None
 
+    def strict(self, sample: int = 5) -> DataFrame:
+        """The rows, or an error naming some rejected lines when any line was set aside.
+
+        For callers that treat unreadable input as a failure rather than data
+        to review; it runs one pass over the rejects first.
+        """
+        bad = self.rejects.limit(sample).collect()
+        if bad:
+            shown = "; ".join(f"{r[0]}: {r[-1]}" for r in bad)
+            raise ValueError(f"input has lines that cannot be read, e.g. {shown}")
+        return self.rows
+
     def write(self, rows_path: str, rejects_path: str, mode: str = "overwrite") -> None:
         """Write rows and rejects as Parquet tables, parsing the input once.
 

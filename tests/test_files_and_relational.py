@@ -71,3 +71,11 @@ def test_runner_writes_results_and_rejects(spark, data_root, tmp_path):
     parsed = spark.read.parquet(f"{out}/parse_app_log/rows").count()
     rejected = spark.read.parquet(f"{out}/parse_app_log/rejects").count()
     assert parsed + rejected == read_lines_count(spark, base, "app_log_lines")
+
+
+def test_strict_parse_fails_on_bad_lines(spark):
+    good = spark.createDataFrame([(0, "Ann, 19")], "line_id bigint, line string")
+    assert scan_delimited(good).strict().count() == 1
+    bad = spark.createDataFrame([(0, "Ann, 19"), (7, "Bo, x")], "line_id bigint, line string")
+    with pytest.raises(ValueError, match="7: bad_age"):
+        scan_delimited(bad).strict()
