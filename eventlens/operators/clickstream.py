@@ -78,6 +78,34 @@ def latest_visit_before_purchase(visits: DataFrame, purchases: DataFrame) -> Dat
                          F.coalesce("visits_before", F.lit(0)).cast("long").alias("visits_before"))
 
 
+# Buckets of seconds from the latest earlier visit to a purchase, by upper bound.
+GAP_BUCKETS = [("1 s", 1), ("2-60 s", 60), ("1-60 min", 3_600), ("1-24 h", 86_400), ("over 1 day", None)]
+
+
+def purchase_gap_histogram(visits: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchases by time since the client's latest earlier visit to the product.
+
+    One row per bucket, in order, including empty ones, plus ``no earlier
+    visit``: how quickly visits turn into purchases, from the same attribution
+    as ``latest_visit_before_purchase``.
+    """
+    gaps = latest_visit_before_purchase(visits, purchases).select("gap_s")
+    order = F.lit(len(GAP_BUCKETS) + 1)
+    label = F.lit("no earlier visit")
+    for i, (name, upper) in reversed(list(enumerate(GAP_BUCKETS, start=1))):
+        fits = F.col("gap_s").isNotNull() & (F.lit(True) if upper is None else F.col("gap_s") <= upper)
+        order = F.when(fits, F.lit(i)).otherwise(order)
+        label = F.when(fits, F.lit(name)).otherwise(label)
+    counts = gaps.groupBy(order.alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    names = GAP_BUCKETS + [("no earlier visit", None)]
+    wide = counts.agg(*[F.coalesce(F.sum(F.when(F.col("b") == i, F.col("n"))), F.lit(0)).cast("long")
+                        .alias(f"b{i}") for i in range(1, len(names) + 1)])
+    rows = F.array(*[F.struct(F.lit(i).alias("bucket_order"), F.lit(n).alias("bucket"),
+                              F.col(f"b{i}").alias("purchases"))
+                     for i, (n, _) in enumerate(names, start=1)])
+    return wide.select(F.inline(rows)).select(F.col("bucket_order").cast("int"), "bucket", "purchases")
+
+
 def prior_visit_pairs(visits: DataFrame, purchases: DataFrame,
                       rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Every (purchase, strictly earlier visit) pair on the same key.

@@ -56,3 +56,8 @@ def latest_visit_before_purchase(spark: SparkSession, base_dir: str) -> DataFram
 
 def product_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.product_conversion(visits(spark, base_dir), purchases(spark, base_dir))
+
+
+def purchase_gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases by time since the latest earlier visit of the same client and product."""
+    return C.purchase_gap_histogram(visits(spark, base_dir), purchases(spark, base_dir))

@@ -260,6 +260,17 @@ agg AS (SELECT p.line_id, max(v.date) AS last_visit, count(v.line_id) AS visits_
 SELECT p.line_id AS purchase_line_id, p.clientId, p.productId, p.date AS purchase_date, agg.last_visit,
        epoch(p.date)::BIGINT - epoch(agg.last_visit)::BIGINT AS gap_s, agg.visits_before
 FROM purchases p JOIN agg ON p.line_id = agg.line_id"""
+PURCHASE_GAP_HISTOGRAM_SQL = f"""WITH {VISITS_CTE}, {PURCHASES_CTE},
+agg AS (SELECT p.line_id, epoch(p.date)::BIGINT - epoch(max(v.date))::BIGINT AS gap
+        FROM purchases p LEFT JOIN visits v
+          ON p.clientId = v.clientId AND p.productId = v.productId AND v.date < p.date
+        GROUP BY p.line_id, p.date),
+b AS (SELECT * FROM (VALUES (1, '1 s'), (2, '2-60 s'), (3, '1-60 min'), (4, '1-24 h'), (5, 'over 1 day'),
+                            (6, 'no earlier visit')) t(bucket_order, bucket)),
+tagged AS (SELECT CASE WHEN gap IS NULL THEN 6 WHEN gap <= 1 THEN 1 WHEN gap <= 60 THEN 2
+                       WHEN gap <= 3600 THEN 3 WHEN gap <= 86400 THEN 4 ELSE 5 END AS k FROM agg)
+SELECT CAST(b.bucket_order AS INTEGER) AS bucket_order, b.bucket, count(tagged.k) AS purchases
+FROM b LEFT JOIN tagged ON tagged.k = b.bucket_order GROUP BY 1, 2"""
 PRODUCT_CONVERSION_SQL = f"""WITH {VISITS_CTE}, {PURCHASES_CTE},
 v AS (SELECT productId, count(*) AS visits, count(DISTINCT clientId) AS visitors FROM visits GROUP BY 1),
 p AS (SELECT productId, count(*) AS purchases, count(DISTINCT clientId) AS buyers FROM purchases GROUP BY 1)
@@ -369,6 +380,7 @@ ORACLE_SQL: dict[str, str] = {
     "prior_visit_pairs": PRIOR_VISIT_PAIRS_SQL,
     "latest_visit_before_purchase": LATEST_VISIT_BEFORE_PURCHASE_SQL,
     "product_conversion": PRODUCT_CONVERSION_SQL,
+    "purchase_gap_histogram": PURCHASE_GAP_HISTOGRAM_SQL,
     "parse_app_log": PARSE_APP_LOG_SQL,
     "app_log_stats": APP_LOG_STATS_SQL,
     "app_log_level_counts": APP_LOG_LEVEL_COUNTS_SQL,
