@@ -95,3 +95,13 @@ def test_conversion_counts_both_sides(spark):
     v, p = frames(spark, visits, purchases)
     got = {r["productId"]: tuple(r)[1:] for r in C.product_conversion(v, p).collect()}
     assert got == {"p1": (3, 1, 2, 1, 1 / 3), "p2": (0, 1, 0, 1, None)}
+
+
+def test_gap_histogram_bucket_edges(spark):
+    visits = [("c1", "p1", START)]
+    gaps = [1, 2, 60, 61, 3600, 3601, 86400, 86401]
+    purchases = [("c1", "p1", START + dt.timedelta(seconds=g)) for g in gaps] + [("c2", "p1", START)]
+    v, p = frames(spark, visits, purchases)
+    got = [tuple(r) for r in C.purchase_gap_histogram(v, p).collect()]
+    assert got == [(1, "1 s", 1), (2, "2-60 s", 2), (3, "1-60 min", 2), (4, "1-24 h", 2),
+                   (5, "over 1 day", 1), (6, "no earlier visit", 1)]
