@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A UUID: 8-4-4-4-12 hexadecimal digits joined by hyphens, any letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Characters deleted from every word before counting it.
 WORD_PUNCTUATION = r"[-+.^:,]"
@@ -57,19 +57,22 @@ def split_fields(line, sep: str) -> Column:
 
 
 def whole_number(text) -> Column:
-    """Trim spaces and read a whole number; null when the text is not one."""
+    """Trim spaces and read a whole number of any length; null when the text is not one or exceeds a bigint."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("long"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("long"))
 
 
-def trim_cast(text, type_name: str) -> Column:
-    """Trim spaces and cast; null instead of an error when the text does not parse."""
-    return F.trim(_col(text)).try_cast(type_name)
+def one_json_object(text) -> Column:
+    """True when the text is exactly one well-formed JSON object, whatever its fields hold.
 
-
-def regex_fields(text, pattern: str, names: dict[str, int]) -> list[Column]:
-    """One column per named capture group of the first match ('' when no match)."""
-    return [F.regexp_extract(_col(text), pattern, g).alias(n) for n, g in names.items()]
+    A JSON reader stops after the first value, so the text is read inside an
+    array and inside an object at once: only a single value fits in both places.
+    """
+    t = _col(text)
+    framed = F.concat(F.lit('{"list":['), t, F.lit('],"field":{"value":'), t, F.lit("}}"))
+    broken = F.from_json(framed, "none string, _broken string",
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"})["_broken"].isNotNull()
+    return F.coalesce(t.rlike(r"\A\s*\{") & ~broken, F.lit(False))
 
 
 def prefix_label(value, prefix: str = "Name: ") -> Column:
@@ -82,11 +85,6 @@ def is_uuid(text) -> Column:
     return _col(text).rlike(UUID_PATTERN)
 
 
-def normalize_uuid(text) -> Column:
-    """Lower-case a valid UUID; null for anything else."""
-    return F.when(is_uuid(text), F.lower(_col(text)))
-
-
 def parse_local_time(date_text, time_text) -> Column:
     """Read ``dd.MM.yyyy`` and ``HH:mm:ss`` in the session zone; null for impossible times."""
     return F.try_to_timestamp(F.concat_ws(" ", _col(date_text), _col(time_text)),

@@ -54,22 +54,23 @@ STREAMS = ["stream_order_event_counts", "stream_order_facts", "stream_visits_bef
 
 
 def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpoint: str,
-               purchases: str | None = None, available_now: bool = True) -> None:
+               purchases: str | None = None, available_now: bool = True,
+               files_per_batch: int | None = None) -> None:
     """Start a streaming job over landing folders; drain them or keep running."""
     from eventlens.streaming import clickstream as sc
     from eventlens.streaming import orders as so
     rejects = f"{output}/rejects"
     if name == "stream_order_event_counts":
         queries = so.order_event_counts_stream(spark, source, f"{output}/counts", checkpoint, rejects,
-                                               available_now=available_now)
+                                               available_now=available_now, files_per_batch=files_per_batch)
     elif name == "stream_order_facts":
         queries = so.order_facts_stream(spark, source, f"{output}/orders", checkpoint, rejects,
-                                        available_now=available_now)
+                                        available_now=available_now, files_per_batch=files_per_batch)
     else:
         if not purchases:
             raise SystemExit("--purchases is required for stream_visits_before_purchase")
         queries = sc.visits_before_purchase_stream(spark, source, purchases, f"{output}/pairs", checkpoint,
-                                                   rejects, available_now=available_now)
+                                                   rejects, available_now=available_now, files_per_batch=files_per_batch)
     so.run_until_idle(queries)
 
 
@@ -82,13 +83,14 @@ def main(argv=None) -> None:
     ap.add_argument("--purchases", help="landing folder of purchase lines (visit stream)")
     ap.add_argument("--checkpoint", help="checkpoint folder (streams)")
     ap.add_argument("--continuous", action="store_true", help="keep a stream running")
+    ap.add_argument("--files-per-batch", type=int, help="most new files that one micro-batch reads (streams)")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"eventlens-{args.name}").getOrCreate()
     if args.name in STREAMS:
         if not (args.source and args.checkpoint):
             raise SystemExit("streams need --source and --checkpoint")
         run_stream(spark, args.name, args.source, args.output, args.checkpoint, args.purchases,
-                   available_now=not args.continuous)
+                   available_now=not args.continuous, files_per_batch=args.files_per_batch)
     else:
         if not args.input:
             raise SystemExit("batch jobs need --input")

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def typed_average(col: str, name: str = "average") -> Column:
@@ -18,18 +16,13 @@ def typed_average(col: str, name: str = "average") -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double")).alias(name)
 
 
-def register_average(spark: SparkSession, name: str = "myAverage"):
-    """Register ``name`` as an aggregate function callable from SQL text.
+def register_average(spark: SparkSession, name: str = "myAverage") -> None:
+    """Make Spark's own mean callable from SQL text as ``name``.
 
-    It skips nulls and returns null for no values.  Being a pandas UDAF, it
-    receives each group's values in one Arrow batch, so use it for by-name SQL
-    calls over grouped data; ``typed_average`` is the mergeable form for
-    whole-table means.
+    It skips nulls, returns null for no values, and combines partial sums on the
+    executors like any built-in aggregate.  Neither SQL functions nor Python ones
+    can do that, so the session's function registry gets a second name for ``avg``.
     """
-    # Defined here so the function ships to Python workers by value.
-    def mean_or_null(values: pd.Series) -> float | None:
-        v = values.dropna()
-        return None if v.empty else float(v.astype("float64").mean())
-
-    fn = F.pandas_udf(mean_or_null, T.DoubleType())
-    return spark.udf.register(name, fn)
+    registry = spark._jsparkSession.sessionState().functionRegistry()
+    mean = spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier("avg")
+    registry.createOrReplaceTempFunction(name, registry.lookupFunctionBuilder(mean).get(), "built-in")

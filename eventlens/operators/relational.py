@@ -7,21 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that ``broadcast_lookup`` ships to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 # Rows of one key that a single join task takes before the key is split.
 ROWS_PER_SALT = 200_000
 
 
-def project(df: DataFrame, *cols) -> DataFrame:
-    return df.select(*cols)
-
-
-def project_expr(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Computed columns by name; nulls propagate through arithmetic."""
-    return df.select(*[e.alias(n) for n, e in exprs.items()])
-
-
 def conform(df: DataFrame, schema) -> DataFrame:
     """Bind a table to a record type by field name (columns reordered and cast).
 
@@ -36,23 +25,6 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.to(st)
 
 
-def filter_compare(df: DataFrame, cond: Column) -> DataFrame:
-    """Keep rows matching a comparison predicate (pushed to the scan when it can be)."""
-    return df.where(cond)
-
-
-def filter_groups(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], cond: Column) -> DataFrame:
-    """HAVING: aggregate per key and keep the groups whose aggregates satisfy ``cond``."""
-    return df.groupBy(*keys).agg(*aggs).where(cond)
-
-
-def sql_over_views(spark, query: str, **views: DataFrame) -> DataFrame:
-    """Register each DataFrame as a temporary view under its keyword and run SQL over them."""
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return spark.sql(query)
-
-
 def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rename every column by position."""
     return df.toDF(*names)
@@ -63,20 +35,11 @@ def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
     return df.where(F.col(col).between(lo, hi))
 
 
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
-
 def count_where(df: DataFrame, cond: Column, name: str = "count") -> DataFrame:
     """One row: the number of rows matching ``cond``."""
     return df.where(cond).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key; null keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def group_avg(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
     """Mean per key; an all-null group gives null."""
     return df.groupBy(*keys).agg(F.avg(col).alias(name))
@@ -108,20 +71,6 @@ def combine_sum_count(df: DataFrame, keys: Sequence[str], col: str,
             .agg(F.sum("_sum").alias(sum_name), F.sum("_count").cast("long").alias(count_name)))
 
 
-def group_values(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
-    """All non-null values per key as a sorted list, duplicates kept.
-
-    The list is the result itself, so it is materialised per key; keys whose
-    lists would not fit one row should be reported with ``group_count`` instead.
-    """
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(name))
-
-
-def sort_by(df: DataFrame, *cols: Column) -> DataFrame:
-    """Total order; a distributed range-partitioned sort."""
-    return df.orderBy(*cols)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in ``rank_col``.
 
@@ -133,49 +82,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left")
-
-
-def join_right(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "right")
-
-
-def union_all(a: DataFrame, b: DataFrame, by_name: bool = False) -> DataFrame:
-    """Union keeping duplicates, by position or by column name."""
-    return a.unionByName(b) if by_name else a.union(b)
-
-
-def broadcast_lookup(df: DataFrame, small: DataFrame, on, how: str = "left",
-                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Enrich ``df`` from a lookup table, broadcasting it only when it is proven small.
-
-    The lookup is materialised once (persisted) and counted.  Up to ``max_rows``
-    rows it is broadcast to every task, so ``df`` is never shuffled; beyond that
-    the join is left to the planner (a shuffle join, which AQE may still turn
-    into a broadcast from runtime sizes).
-    """
-    small = small.persist()
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return df.join(small, on, how)
-
-
 def salted_join(split: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner",
-                cond: Column | None = None, rows_per_salt: int = ROWS_PER_SALT,
-                max_hot_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                cond: Column | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Equi-join on ``keys`` that spreads each hot key of ``split`` over several tasks.
 
     A key with more than ``rows_per_salt`` rows in ``split`` gets
     ``ceil(rows / rows_per_salt)`` salts: its ``split`` rows are dealt to the
-    salts by a hash of the whole row (stable on recomputation) and its
-    ``other`` rows are copied to every salt.  The hot-key list has at most
-    ``rows(split) / rows_per_salt`` entries, so it is broadcast; beyond
-    ``max_hot_keys`` the plain join is used and left to AQE's skew handling.
+    salts by their position, so equal rows spread too, and its ``other`` rows
+    are copied to every salt.  How the short list of hot keys is joined in is left
+    to Spark, by its size.
     ``how`` is ``inner`` or ``left`` (``split`` is the preserved side);
     ``cond`` is an extra join condition over both sides' columns.
     """
@@ -185,16 +100,14 @@ def salted_join(split: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     counts = split.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = (counts.where(F.col("_n") > rows_per_salt)
            .select(*keys, F.ceil(F.col("_n") / rows_per_salt).cast("int").alias("_salts")))
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    if hot.isEmpty():
         cond_all = on + ([cond] if cond is not None else [])
         return split.alias("_l").join(other.alias("_r"), _and(cond_all), how)
-    hot_b = F.broadcast(hot)
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    left = (split.join(hot_b, list(keys), "left")
-            .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in split.columns]), salts))
+    left = (split.join(hot, list(keys), "left")
+            .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts))
             .drop("_salts"))
-    right = (other.join(hot_b, list(keys), "left")
+    right = (other.join(hot, list(keys), "left")
              .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"))
     cond_all = on + [F.col("_l._salt") == F.col("_r._salt")] + ([cond] if cond is not None else [])
     return left.alias("_l").join(right.alias("_r"), _and(cond_all), how)

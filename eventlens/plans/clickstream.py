@@ -21,7 +21,7 @@ def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_visit_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed visits; with ``out_dir`` the visits and rejected lines are written there."""
+    """Typed visits; they and the rejected lines are written to ``out_dir`` or a new folder."""
     use_utc(spark)
     return stored(_visits(read_lines(spark, base_dir, "visit_lines")), out_dir)
 
@@ -32,7 +32,7 @@ def parse_visit_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_purchase_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed purchases; with ``out_dir`` the purchases and rejected lines are written there."""
+    """Typed purchases; they and the rejected lines are written to ``out_dir`` or a new folder."""
     use_utc(spark)
     return stored(_purchases(read_lines(spark, base_dir, "purchase_lines")), out_dir)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators import orders as O
-from eventlens.session import read_lines, stored, use_utc
+from eventlens.session import new_run_dir, read_lines, stored, use_utc
 from eventlens.sources.orderlog import decode_order_json as _decode_json
 from eventlens.sources.orderlog import decode_order_log as _decode_log
 from eventlens.sources.orderlog import raw_order_ids
@@ -32,7 +32,7 @@ def json_events(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFr
 def decode_order_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Canonical events decoded from the text log, one per event line.
 
-    With ``out_dir`` the events and the rejected lines are written there as tables.
+    The events and the rejected lines are written as tables to ``out_dir`` or a new shared folder.
     """
     use_utc(spark)
     return stored(_decode_log(read_lines(spark, base_dir, "order_log_lines")), out_dir)
@@ -47,7 +47,7 @@ def decode_order_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_order_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Canonical events decoded from the JSON-lines feed, one per kept line.
 
-    With ``out_dir`` the events and the rejected lines are written there as tables.
+    The events and the rejected lines are written as tables to ``out_dir`` or a new shared folder.
     """
     use_utc(spark)
     return stored(_decode_json(read_lines(spark, base_dir, "order_json_lines")), out_dir)
@@ -103,10 +103,9 @@ def union_order_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_lifecycle_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per order; with ``out_dir`` also written there as a table."""
+    """One row per order, written as a table to ``out_dir`` or a new shared folder."""
     facts = O.order_facts(log_events(spark, base_dir))
-    if not out_dir:
-        return facts
+    out_dir = out_dir or new_run_dir(spark, "order-facts")
     facts.write.mode("overwrite").parquet(f"{out_dir}/orders")
     return spark.read.parquet(f"{out_dir}/orders")
 

@@ -31,7 +31,7 @@ def people_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_adults(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """People aged 18 or more; with ``out_dir`` the parsed people and rejected lines are written there."""
+    """People aged 18 or more; the parsed people and rejected lines are written out too."""
     rows = stored(scan_delimited(read_lines(spark, base_dir, "people_lines")), out_dir)
     return count_where(rows, F.col("age") >= 18, "adults")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.relational import (broadcast_lookup, combine_sum_count, group_sum_count,
+from eventlens.operators.relational import (combine_sum_count, group_sum_count,
                                             salted_join)
 from eventlens.session import read_table
 
@@ -66,9 +66,9 @@ def store_rating_combine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_with_primary_address(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rating with its store's smallest address, from a size-checked lookup."""
+    """Every rating with its store's smallest address, from a lookup that Spark broadcasts if it is small."""
     primary = (addresses(spark, base_dir)
                .where(F.col("store_name").isNotNull() & F.col("address").isNotNull())
                .groupBy("store_name").agg(F.min("address").alias("primary_address")))
-    return broadcast_lookup(ratings(spark, base_dir), primary, "store_name", "left") \
+    return ratings(spark, base_dir).join(primary, "store_name", "left") \
         .select("store_name", "rating", "primary_address")

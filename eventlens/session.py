@@ -53,23 +53,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one partition per core.
-
-    A scan of large inputs already has far more splits than cores and is left
-    alone.  A small input stored as one Parquet row group scans as a single
-    task; redistributing its rows round-robin is one cheap shuffle that lets
-    every core share the regex and JSON work.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the input as it is split.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 # Columns of the raw-text input tables; declaring them skips schema inference.
 LINE_TABLES = {
     "order_log_lines": "line_id bigint, line string",
@@ -85,10 +68,10 @@ LINE_TABLES = {
 
 
 def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a raw-text table (one line per row) for parsing, spread over the cores."""
+    """Read a raw-text table (one line per row) for parsing."""
     schema = LINE_TABLES.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
-    return spread(reader.parquet(table_path(base_dir, name)))
+    return reader.parquet(table_path(base_dir, name))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -103,12 +86,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def stored(parsed, out_dir: str | None):
-    """The rows of a parse; with ``out_dir``, first written there with their rejects.
+    """The rows of a parse, written together with their rejects.
 
     Rows go to ``<out_dir>/rows`` and rejected lines to ``<out_dir>/rejects``
-    (one parse for both); the stored rows are returned.
+    (one parse for both); the stored rows are returned.  Without ``out_dir`` both
+    go to a new folder under the shared folder.
     """
-    if not out_dir:
-        return parsed.rows
+    out_dir = out_dir or new_run_dir(parsed.rows.sparkSession, "parsed")
     parsed.write(f"{out_dir}/rows", f"{out_dir}/rejects")
     return parsed.rows.sparkSession.read.parquet(f"{out_dir}/rows")

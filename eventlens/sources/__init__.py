@@ -36,21 +36,19 @@ class Parsed:
     def write(self, rows_path: str, rejects_path: str, mode: str = "overwrite") -> None:
         """Write rows and rejects as Parquet tables, parsing the input once.
 
-        The tagged parse is kept on executor disks for the two writes and
-        released afterwards.
+        The tagged parse is stored once on shared storage, from where both are taken.
         """
-        from pyspark import StorageLevel
+        from eventlens.session import new_run_dir
         if self.tagged is None:
             self.rows.write.mode(mode).parquet(rows_path)
             self.rejects.write.mode(mode).parquet(rejects_path)
             return
-        kept = self.tagged.persist(StorageLevel.DISK_ONLY)
-        try:
-            again = split_tagged(kept, self.row_cols, self.raw_cols)
-            again.rows.write.mode(mode).parquet(rows_path)
-            again.rejects.write.mode(mode).parquet(rejects_path)
-        finally:
-            kept.unpersist()
+        spark = self.tagged.sparkSession
+        path = new_run_dir(spark, "tagged-parse")
+        self.tagged.write.parquet(path)
+        again = split_tagged(spark.read.schema(self.tagged.schema).parquet(path), self.row_cols, self.raw_cols)
+        again.rows.write.mode(mode).parquet(rows_path)
+        again.rejects.write.mode(mode).parquet(rejects_path)
 
 
 def _emit_if(cond: Column, cols: list) -> Column:

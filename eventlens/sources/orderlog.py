@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
-from eventlens.functions import LOG_TIME_FORMAT, is_uuid, parse_event_time
+from eventlens.functions import LOG_TIME_FORMAT, is_uuid, one_json_object, parse_event_time
 from eventlens.sources import REASON, SKIP, Parsed, split_tagged
 
 # An order-event log line: date, time, optional padding, level, pid, ' --- [',
 # thread (greedy), '] ', event name, ':', payload.  Groups: 1 date, 2 time,
 # 4 level, 5 pid, 6 thread, 7 event name, 8 payload.  Not anchored at the start.
 ORDER_LINE_PATTERN = (
-    r"(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{3})(\s*)([^ ]*) ([^ ]*) --- "
-    r"\[(.*)\] ([A-Za-z0-9$_]+):(.*)$"
+    r"(?s)(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{3})(\s*)([^ ]*) ([^ ]*) --- "
+    r"\[(.*)\] ([A-Za-z0-9$_]+):(.*)\z"
 )
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT}
@@ -30,19 +30,6 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, S.ORDER_PAYLOAD, _JSON_OPTIONS)
 
 
-def not_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is not a single JSON object.
-
-    A field of the wrong type also fills the corrupt-record slot, so only when
-    that happens is the text parsed again for its bare shape; a cut-off or
-    non-object payload fails both.
-    """
-    trimmed = F.trim(text)
-    framed = trimmed.startswith("{") & trimmed.endswith("}")
-    shape_broken = F.from_json(text, S.PAYLOAD_SHAPE, _JSON_OPTIONS)[S.CORRUPT].isNotNull()
-    return ~framed | (parsed[S.CORRUPT].isNotNull() & shape_broken)
-
-
 def bad_ids(p: Column) -> Column:
     """True when id or orderId is not a UUID, or a present customerId or item id is not."""
     bad_item = F.exists(p["items"], lambda i: i["id"].isNotNull() & ~is_uuid(i["id"]))
@@ -101,7 +88,7 @@ def decode_order_log(lines: DataFrame, line_col: str = "line", header_time: bool
     tagged = candidates.select(
         *_canonical(F.col("line_id"), nm, p, own_dates, created_only=True),
         *extra, F.col(line_col), SKIP,
-        F.when(not_json_object(F.col("_payload"), p), "not_json_object")
+        F.when(~one_json_object(F.col("_payload")), "not_json_object")
          .when(bad_ids(p), "bad_uuid").alias(REASON))
     return split_tagged(tagged, S.EVENT_COLUMNS + extra, ["line_id", line_col])
 
@@ -121,7 +108,7 @@ def decode_order_json(lines: DataFrame, json_col: str = "json", zone: str = "UTC
     bad_date = F.lit(False)
     for d in S.DATE_FIELDS:
         bad_date = bad_date | (p[d].isNotNull() & dates[d].isNull())
-    malformed = not_json_object(text, p)
+    malformed = ~one_json_object(text)
     tagged = (parsed
               .select(*_canonical(F.col("line_id"), p["eventName"], p, dates, created_only=False),
                       text,
@@ -144,9 +131,7 @@ def raw_order_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
                       F.regexp_extract(line, ORDER_LINE_PATTERN, 8).alias("_payload"))
               .where(F.col("_name").isin(S.EVENT_NAMES))
               .select("_payload", F.from_json("_payload", S.PAYLOAD_SHAPE, _JSON_OPTIONS).alias("_s")))
-    trimmed = F.trim(F.col("_payload"))
     return (shaped
-            .where(trimmed.startswith("{") & trimmed.endswith("}")
-                   & F.col("_s")[S.CORRUPT].isNull())
+            .where(one_json_object(F.col("_payload")))
             .select(F.col("_s")["orderId"].alias("raw_order_id"))
             .where(F.col("raw_order_id").isNotNull()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions import split_fields, whole_number
+from eventlens.functions import one_json_object, split_fields, whole_number
 from eventlens.sources import REASON, Parsed, split_tagged
 
 PERSON_JSON = T.StructType([
@@ -60,15 +60,14 @@ def scan_named_fields(lines: DataFrame, field_list: str = "name age",
 
 
 def scan_people_json(lines: DataFrame, json_col: str = "json") -> Parsed:
-    """People from JSON lines: name, age, salary by exact key; invalid JSON rejected."""
-    schema = T.StructType(PERSON_JSON.fields + [T.StructField("_corrupt_record", T.StringType())])
-    p = F.from_json(F.col(json_col), schema,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    text = F.trim(F.col(json_col))
-    framed = text.startswith("{") & text.endswith("}")
+    """People from JSON lines: name, age, salary by exact key.
+
+    A field of another type than declared is null; a line that is not one JSON
+    object is rejected.
+    """
+    p = F.from_json(F.col(json_col), PERSON_JSON, {"mode": "PERMISSIVE"})
     tagged = (lines.select("line_id", json_col, p.alias("_p"))
               .select("line_id", json_col,
                       *[F.col("_p")[c].alias(c) for c in PERSON_JSON.fieldNames()],
-                      F.when(~framed | F.col("_p")["_corrupt_record"].isNotNull(), "invalid_json")
-                       .alias(REASON)))
+                      F.when(~one_json_object(json_col), "invalid_json").alias(REASON)))
     return split_tagged(tagged, ["line_id", *PERSON_JSON.fieldNames()], ["line_id", json_col])

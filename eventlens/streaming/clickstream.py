@@ -79,14 +79,14 @@ def _pair_counter():
 
 def visits_before_purchase_stream(spark: SparkSession, visit_dir: str, purchase_dir: str,
                                   out_dir: str, checkpoint_dir: str, rejects_dir: str | None = None,
-                                  files_per_batch: int = 1,
+                                  files_per_batch: int | None = None,
                                   available_now: bool = True) -> list[StreamingQuery]:
     """Start the queries; pair totals upsert into ``out_dir`` by (clientId, productId)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def lines(path):
         return (spark.readStream.schema(LINES_SCHEMA)
-                .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+                .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})).parquet(path))
 
     visits = parse_visit_lines(lines(visit_dir))
     purchases = parse_purchase_lines(lines(purchase_dir))

@@ -22,9 +22,9 @@ FACTS_SCHEMA = ("orderId string, customerId string, created timestamp, validated
                 "distinct_events bigint, item_count int, order_value double, last_stage string")
 
 
-def _lines(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+def _lines(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
     return (spark.readStream.schema(LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+            .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})).parquet(source_dir))
 
 
 def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -42,7 +42,7 @@ def _rejects(parsed, rejects_dir: str, checkpoint: str, available_now: bool) ->
 
 
 def order_event_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                              rejects_dir: str | None = None, files_per_batch: int = 1,
+                              rejects_dir: str | None = None, files_per_batch: int | None = None,
                               available_now: bool = True) -> list[StreamingQuery]:
     """Start the running event-count queries; counts upsert into ``out_dir`` by eventName."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -59,7 +59,7 @@ def read_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def order_facts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       rejects_dir: str | None = None, files_per_batch: int = 1,
+                       rejects_dir: str | None = None, files_per_batch: int | None = None,
                        available_now: bool = True) -> list[StreamingQuery]:
     """Start the per-order lifecycle queries; changed orders upsert into ``out_dir`` by orderId."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -35,12 +35,8 @@ def test_conform_checks_names(spark):
         R.conform(df, "name string, height double")
 
 
-def test_groups_and_views(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5), (None, 1)], "k string, v int")
-    kept = R.filter_groups(df, ["k"], [F.count(F.lit(1)).alias("n")], F.col("n") >= 2)
-    assert [tuple(r) for r in kept.collect()] == [("a", 2)]
-    got = R.sql_over_views(spark, "SELECT k, COUNT(*) AS c FROM t GROUP BY k", t=df)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted([("a", 2), ("b", 1), (None, 1)], key=str)
+def test_count_where_skips_nulls(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5), (None, None)], "k string, v int")
     assert R.count_where(df, F.col("v") >= 2).first()[0] == 2
 
 

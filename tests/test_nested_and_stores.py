@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import plan_text
 from eventlens.operators.nested import explode_array, flat_columns, flatten_schema
-from eventlens.operators.relational import (broadcast_lookup, combine_sum_count, group_sum_count,
+from eventlens.operators.relational import (combine_sum_count, group_sum_count,
                                             salted_join, top_k)
 
 ROSTER = ("roster_id bigint, department struct<id:string, name:string>, "
@@ -36,20 +36,6 @@ def test_combine_is_independent_of_partitioning(spark):
         assert [(k, round(s, 9), c) for k, s, c in got] == [(k, round(s, 9), c) for k, s, c in plain]
 
 
-def test_broadcast_lookup_falls_back_beyond_the_limit(spark):
-    ratings = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 3.0)], "store_name string, rating double")
-    lookup = spark.createDataFrame([("a", "x1")], "store_name string, primary_address string")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = broadcast_lookup(ratings, lookup, "store_name", max_rows=10)
-        big = broadcast_lookup(ratings, lookup, "store_name", max_rows=0)
-        assert "BroadcastHashJoin" in plan_text(small)
-        assert "SortMergeJoin" in plan_text(big)
-        assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, big.collect()), key=str)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_top_k_ranks_without_a_global_sort(spark):
     df = spark.range(1000).select((F.col("id") % 97).alias("v"), F.col("id"))
     got = top_k(df, [F.col("v").desc(), F.col("id").asc()], 3).collect()
