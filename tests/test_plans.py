@@ -28,9 +28,9 @@ def test_no_python_and_no_all_pairs(spark, data_root, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_only_the_sql_function_runs_python(spark, data_root):
+def test_mean_salary_by_name_runs_no_python(spark, data_root):
     text = plan_text(people.mean_salary_sql_function(spark, f"{data_root}/sf0.001"))
-    assert "ArrowAggregatePython" in text
+    assert "partial_avg" in text and "Python" not in text
 
 
 @pytest.mark.parametrize("job", [orders.longest_orders_text, orders.slowest_shipments_json,
