@@ -207,7 +207,9 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pd.DataFrame(out, columns=["record_id", "record_type", "url", "refers_to", "payload_bytes",
                                                  "payload_digest", "payload"])
 
-    places = packages.select("path").mapInPandas(ranges, "path string, start long, length long")
-    return places.repartition("path", "start").mapInPandas(
+    places = written(packages.select("path").mapInPandas(ranges, "path string, start long, length long"), "record-ranges")
+    # The rows are tiny but stand for much data, so their number of tasks is set, not left to their size.
+    n = places.count()
+    return places.repartition(max(1, min(n, 1_000), n // 16), "path", "start").mapInPandas(
         fetch, "record_id string, record_type string, url string, refers_to string, payload_bytes long, "
                "payload_digest string, payload binary")
