@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import cut_lineage
 
-SAMPLE_ROWS = 8_192         # vectors the parts are learned from, chosen by a hash of the id
+SAMPLE_ROWS = 4_096         # vectors the parts are learned from, chosen by a hash of the id
 PARTS = 32
 PROBES = 22                 # parts that a query is compared with
 NEIGHBOURS = 16             # edges of a vector in the neighbour graph
@@ -43,9 +43,9 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """Row numbers of the ``k`` nearest other rows of each row."""
-    k, out = min(k, len(x) - 1), []
-    for at in range(0, len(x), 1024):
-        near = x[at:at + 1024] @ x.T
+    k, out, x = min(k, len(x) - 1), [], x.astype(np.float32)
+    for at in range(0, len(x), 256):        # small blocks, as this runs in the driver's memory
+        near = x[at:at + 256] @ x.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
         out.append(np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.empty((len(near), 0), int))
     return np.concatenate(out)
