@@ -16,7 +16,7 @@ from eventlens.operators import orders as O
 from eventlens.session import new_run_dir, read_lines, stored, use_utc
 from eventlens.sources.orderlog import decode_order_json as _decode_json
 from eventlens.sources.orderlog import decode_order_log as _decode_log
-from eventlens.sources.orderlog import raw_order_ids
+from eventlens.sources.orderlog import decode_cancellations, raw_order_ids
 
 
 def log_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,3 +168,14 @@ def order_log_write_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     rows = _decode_log(read_lines(spark, base_dir, "order_log_lines"), header_time=True).rows
     return O.write_lag(rows)
+
+
+def order_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each cancelled order was cancelled, and how long after its creation first."""
+    use_utc(spark)
+    cancelled = (decode_cancellations(read_lines(spark, base_dir, "order_log_lines")).groupBy("orderId")
+                 .agg(F.count("*").alias("cancellations"), F.min("cancelled").alias("cancelled")))
+    created = log_events(spark, base_dir).groupBy("orderId").agg(F.min("createdDate").alias("created"))
+    return cancelled.join(created, "orderId", "left").select(
+        "orderId", "cancellations", "cancelled", "created",
+        (F.unix_millis("cancelled") - F.unix_millis("created")).alias("to_cancel_ms"))

@@ -58,6 +58,7 @@ LINE_TABLES = {
     "order_log_lines": "line_id bigint, line string",
     "order_json_lines": "line_id bigint, json string",
     "app_log_lines": "line_id bigint, line string",
+    "service_log_lines": "line_id bigint, line string",
     "visit_lines": "line_id bigint, line string",
     "purchase_lines": "line_id bigint, line string",
     "paragraphs": "para_id bigint, text string",

@@ -135,3 +135,16 @@ def raw_order_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .where(one_json_object(F.col("_payload")))
             .select(F.col("_s")["orderId"].alias("raw_order_id"))
             .where(F.col("raw_order_id").isNotNull()))
+
+
+def decode_cancellations(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(orderId, cancelled)`` of every OrderCancelled line with real ids and a real date; others are left out."""
+    line, p = F.col(line_col), F.col("_p")
+    return (lines.where(line.contains("OrderCancelled:"))
+            .select(F.regexp_extract(line, ORDER_LINE_PATTERN, 7).alias("_name"),
+                    F.regexp_extract(line, ORDER_LINE_PATTERN, 8).alias("_payload"))
+            .where((F.col("_name") == "OrderCancelled") & one_json_object("_payload"))
+            .select(F.from_json("_payload", "id string, orderId string, cancelledDate string").alias("_p"))
+            .where(is_uuid(p["id"]) & is_uuid(p["orderId"]))
+            .select(F.lower(p["orderId"]).alias("orderId"), parse_event_time(p["cancelledDate"]).alias("cancelled"))
+            .where(F.col("cancelled").isNotNull()))

@@ -1,9 +1,11 @@
 """Lines at the edge of their formats, with results worked out by hand; all lines are made up for the tests."""
 
+import json
+
 from eventlens import jobs
 from eventlens.operators.aggregates import register_average
 from eventlens.operators.relational import salted_join
-from eventlens.plans import logs, people
+from eventlens.plans import logs, orders, people
 from eventlens.sources.applog import parse_app_log
 from eventlens.sources.orderlog import decode_order_json, decode_order_log
 from eventlens.sources.people import scan_delimited, scan_people_json
@@ -89,3 +91,32 @@ def test_equal_rows_of_a_hot_key_spread_over_salts(spark):
 
 def test_stream_options_reach_the_command_line():
     assert "files_per_batch" in jobs.run_stream.__annotations__
+
+
+def test_error_bursts(spark, tmp_path):
+    line = "2024-03-01 10:%02d:%02d.123 %s 77 --- [main] com.shop.%s   : x"
+    burst = [line % (5, i, "ERROR", "Cart") for i in range(6)] + [line % (7, i, "ERROR", "Cart") for i in range(4)]
+    steady = [(line % (m, i, "ERROR", "Pay")).replace(" 10:", f" {h:02d}:")
+              for h in range(24) for m in range(0, 60, 10) for i in range(5)]
+    schema = "line_id bigint, line string"
+    write_table(spark, str(tmp_path), "app_log_lines", list(enumerate(burst[:3] + steady + [line % (5, 9, " WARN", "Cart")])), schema)
+    write_table(spark, str(tmp_path), "service_log_lines", list(enumerate(burst[3:])), schema)
+    got = {tuple(r) for r in logs.app_log_error_bursts(spark, str(tmp_path)).collect()}
+    assert {r for r in got if r[0] == "com.shop.Cart"} == {("com.shop.Cart", "2024-03-01", "10:05", 6, 10)}
+    # 720 errors a day are one in two minutes; five in a minute are exactly ten times that, which isn't enough.
+    assert not {r for r in got if r[0] == "com.shop.Pay"}
+
+
+def test_order_cancellations(spark, tmp_path):
+    head = "2024-03-01 10:00:00.000  INFO 1 --- [thread-1] "
+    event = lambda name, order, **more: head + name + ":" + json.dumps(
+        {"id": ID + "1", "orderId": ID + order, "eventName": name, "status": "X", **more})
+    texts = [event("OrderCreated", "a", createdDate="2024-03-01T10:00:00.000Z"),
+             event("OrderCancelled", "A", cancelledDate="2024-03-01T10:00:02.500Z"),
+             event("OrderCancelled", "a", cancelledDate="2024-03-02T10:00:00.000Z"),
+             event("OrderCancelled", "b", cancelledDate="2024-03-02T10:00:00.000Z"),
+             event("OrderCancelled", "c", cancelledDate="2024-13-02T10:00:00.000Z"), event("OrderCancelled", "d"),
+             event("OrderCancelled", "e", cancelledDate="2024-03-02T10:00:00.000Z") + " {}"]
+    write_table(spark, str(tmp_path), "order_log_lines", list(enumerate(texts)), "line_id bigint, line string")
+    got = {r["orderId"][-1]: (r["cancellations"], r["to_cancel_ms"]) for r in orders.order_cancellations(spark, str(tmp_path)).collect()}
+    assert got == {"a": (2, 2500), "b": (1, None)}
