@@ -24,7 +24,7 @@ _HELPERS = {"log_events", "json_events", "visits", "purchases", "people", "peopl
 
 # Jobs that store their rows together with the lines they set aside.
 WRITES_OUTPUTS = {"decode_order_log", "decode_order_json", "parse_visit_lines", "parse_purchase_lines",
-                  "parse_app_log", "count_adults", "order_lifecycle_facts"}
+                  "parse_app_log", "count_adults", "order_lifecycle_facts", "item_sales", "order_reports"}
 
 
 def batch_jobs() -> dict:
@@ -44,7 +44,7 @@ def run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> None
     job = batch_jobs()[name]
     if name in WRITES_OUTPUTS:
         result = job(spark, input_dir, out_dir=f"{output_dir}/{name}")
-        if name == "count_adults":
+        if name in ("count_adults", "order_reports"):
             result.write.mode("overwrite").parquet(f"{output_dir}/{name}/result")
         return
     job(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/{name}")

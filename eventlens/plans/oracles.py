@@ -353,7 +353,65 @@ RATING_WITH_PRIMARY_ADDRESS_SQL = f"""SELECT r.store_name, r.rating, p.primary_a
   (SELECT store_name, min(address) AS primary_address FROM {_A} WHERE address IS NOT NULL GROUP BY 1) p
   ON r.store_name = p.store_name"""
 
+ITEM_SALES_SQL = f"""WITH
+text_events AS (WITH {LOG_EVENTS_CTE} SELECT 0 AS late, * FROM events),
+json_events AS (WITH {JSON_EVENTS_CTE} SELECT 1 AS late, * FROM events),
+both_feeds AS (SELECT * FROM text_events UNION ALL BY NAME SELECT * FROM json_events),
+firstc AS (SELECT * FROM both_feeds WHERE eventName = 'OrderCreated'
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY late, line_id) = 1),
+reached AS (SELECT orderId, max(list_position({STAGE_NAMES}, eventName)) AS stage FROM both_feeds GROUP BY 1),
+sold AS (SELECT *, unnest(range(1, len(items) + 1)) AS position FROM firstc)
+SELECT id AS event_id, position::INTEGER, orderId, customerId, lower(items[position].id), items[position].category,
+       items[position].quantity, items[position].price, items[position].quantity * items[position].price,
+       createdDate, {STAGE_NAMES}[stage] FROM sold JOIN reached USING (orderId)"""
+CUSTOMER_RETENTION_SQL = f"""WITH {LOG_EVENTS_CTE},
+o AS (SELECT DISTINCT customerId, date_trunc('month', createdDate)::DATE AS month FROM events
+      WHERE eventName = 'OrderCreated' AND customerId IS NOT NULL AND createdDate IS NOT NULL),
+c AS (SELECT customerId, min(month) AS cohort FROM o GROUP BY 1),
+size AS (SELECT cohort, count(*) AS n FROM c GROUP BY 1)
+SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_since, count(*) AS customers, count(*) / any_value(n)
+FROM o JOIN c USING (customerId) JOIN size USING (cohort) GROUP BY 1, 2"""
+DAILY_ORDER_BACKLOG_SQL = f"""WITH {LOG_EVENTS_CTE}, {MILESTONES_CTE},
+days AS (SELECT unnest(generate_series(min(least(created, validated, approved, shipped, completed))::DATE,
+                max(greatest(created, validated, approved, shipped, completed))::DATE, INTERVAL 1 DAY))::DATE AS day FROM m),
+standing AS (SELECT day, CASE WHEN completed < day + 1 THEN 5 WHEN shipped < day + 1 THEN 4 WHEN approved < day + 1 THEN 3
+                    WHEN validated < day + 1 THEN 2 WHEN created < day + 1 THEN 1 END AS stage FROM days, m),
+counted AS (SELECT day, stage, count(*) AS n FROM standing GROUP BY 1, 2)
+SELECT day, {STAGE_NAMES}[s], coalesce(n, 0) FROM days CROSS JOIN range(1, 5) r(s)
+LEFT JOIN counted USING (day) WHERE stage = s
+UNION ALL SELECT day, {STAGE_NAMES}[s], 0 FROM days CROSS JOIN range(1, 5) r(s)
+WHERE NOT EXISTS (SELECT 1 FROM counted c WHERE c.day = days.day AND c.stage = s)"""
+VISIT_SESSIONS_SQL = f"""WITH {VISITS_CTE}, {PURCHASES_CTE},
+marked AS (SELECT clientId, date, coalesce(date - lag(date) OVER w > INTERVAL 1800 SECOND, true) AS begins
+           FROM visits WINDOW w AS (PARTITION BY clientId ORDER BY date)),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY clientId ORDER BY date) AS n FROM marked),
+s AS (SELECT clientId, min(date) AS a, max(date) AS b, count(*) AS visits FROM numbered GROUP BY clientId, n)
+SELECT s.clientId, a, b, epoch(b)::BIGINT - epoch(a)::BIGINT, any_value(visits), count(p.date), count(p.date) > 0
+FROM s LEFT JOIN purchases p ON p.clientId = s.clientId AND p.date BETWEEN a AND b + INTERVAL 1800 SECOND GROUP BY 1, 2, 3"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {PURCHASES_CTE},
+b AS (SELECT DISTINCT clientId, productId FROM purchases),
+c AS (SELECT x.productId, y.productId AS partner, count(*) AS n FROM b x JOIN b y USING (clientId)
+      WHERE x.productId <> y.productId GROUP BY 1, 2)
+SELECT productId, row_number() OVER (PARTITION BY productId ORDER BY n DESC, partner)::INTEGER AS rank, partner, n
+FROM c QUALIFY rank <= 10"""
+FAILURE_ROOT_CAUSES_SQL = f"""WITH
+l AS (SELECT line_id, line, regexp_matches(line, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}') AS starts,
+             nullif(regexp_extract(line, '^(Caused by: )?(([a-zA-Z0-9-]+\\.)+[A-Za-z0-9$_]+)(:|$)', 2), '') AS cause
+      FROM service_log_lines),
+r AS (SELECT *, max(CASE WHEN starts THEN line_id END) OVER (ORDER BY line_id) AS record FROM l),
+c AS (SELECT record, arg_max(cause, line_id) FILTER (NOT starts AND cause IS NOT NULL) AS root_cause FROM r GROUP BY 1),
+f AS (SELECT line_id AS record, regexp_extract(line, {_q(APP_LINE_PATTERN)}, 7) AS class_name,
+             regexp_extract(line, {_q(APP_LINE_PATTERN)}, 1) || ' ' || regexp_extract(line, {_q(APP_LINE_PATTERN)}, 2) AS seen
+      FROM l WHERE starts AND regexp_extract(line, {_q(APP_LINE_PATTERN)}, 4) = 'ERROR')
+SELECT class_name, root_cause, count(*), min(seen), max(seen) FROM f JOIN c USING (record) GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
+    "item_sales": ITEM_SALES_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "daily_order_backlog": DAILY_ORDER_BACKLOG_SQL,
+    "visit_sessions": VISIT_SESSIONS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "failure_root_causes": FAILURE_ROOT_CAUSES_SQL,
     "order_event_counts_text": ORDER_EVENT_COUNTS_TEXT_SQL,
     "order_event_counts_json": ORDER_EVENT_COUNTS_JSON_SQL,
     "longest_orders_text": LONGEST_ORDERS_TEXT_SQL,

@@ -8,11 +8,14 @@ one report.  The session zone is set to UTC: payload times are UTC instants.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators import orders as O
+from eventlens.operators import sales
 from eventlens.session import new_run_dir, read_lines, stored, use_utc
 from eventlens.sources.orderlog import decode_order_json as _decode_json
 from eventlens.sources.orderlog import decode_order_log as _decode_log
@@ -179,3 +182,45 @@ def order_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
     return cancelled.join(created, "orderId", "left").select(
         "orderId", "cancellations", "cancelled", "created",
         (F.unix_millis("cancelled") - F.unix_millis("created")).alias("to_cancel_ms"))
+
+
+def item_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every item ordered in either feed, written as a table split by day to ``out_dir`` or a new shared folder."""
+    sold = sales.item_sales(union_order_feeds(spark, base_dir))
+    path = f"{out_dir or new_run_dir(spark, 'item-sales')}/sales"
+    by_day = sold.withColumn("day", F.to_date("ordered"))
+    # A busy day is split over several tasks, quiet ones share a task.
+    by_day.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.schema(by_day.schema).parquet(path).select(sold.columns)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.customer_retention(log_events(spark, base_dir))
+
+
+def daily_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.daily_backlog(log_events(spark, base_dir))
+
+
+def order_reports(spark: SparkSession, log_dir: str, reports=(1, 2, 3, 4), out_dir: str | None = None,
+                  stored_events: bool = False) -> DataFrame:
+    """Any of the four order reports over a folder of raw text logs, which is decoded once.
+
+    1 counts events by kind, 2 lists the longest orders, 3 the slowest shipments
+    and 4 the busiest customers.  Events and rejected lines are stored in
+    ``out_dir`` or a new shared folder; with ``stored_events``, ``log_dir`` is such
+    a folder's ``rows`` from an earlier run.
+    """
+    use_utc(spark)
+    if stored_events:
+        events = spark.read.parquet(log_dir)
+    else:
+        lines = spark.read.text(log_dir).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+        events = stored(_decode_log(lines), out_dir)
+    counts = O.top_k(O.event_counts(events), [F.col("count").desc(), F.col("eventName")], len(S.EVENT_NAMES))
+    tables = {1: (counts, "eventName", "count"), 2: (O.longest_orders(events), "orderId", "days"),
+              3: (O.slowest_shipments(events), "orderId", "days"), 4: (O.top_customers(events), "customerId", "count")}
+    chosen = [tables[n][0].select(F.lit(n).alias("report"), F.col("rank").cast("int").alias("rank"),
+                                  F.col(tables[n][1]).alias("subject"), F.col(tables[n][2]).cast("long").alias("value"))
+              for n in sorted(set(reports))]
+    return reduce(DataFrame.union, chosen)
