@@ -166,9 +166,16 @@ def first_created_events(events: DataFrame) -> DataFrame:
     return first.select("line_id", "id", *[F.col("_e")[c].alias(c) for c in cols])
 
 
+def _slim_baskets(events: DataFrame) -> DataFrame:
+    """Events with only what sales figures need, so that no item description is shuffled."""
+    item = lambda i: F.struct(*[i[f].alias(f) for f in ("category", "quantity", "price")])
+    return events.select("line_id", "id", "eventName", "orderId", "customerId", "createdDate",
+                         F.transform("items", item).alias("items"))
+
+
 def category_revenue(events: DataFrame) -> DataFrame:
     """Units and revenue per item category over distinct creation events."""
-    lines = first_created_events(events).select("orderId", F.explode("items").alias("i"))
+    lines = first_created_events(_slim_baskets(events)).select("orderId", F.explode("items").alias("i"))
     i = F.col("i")
     return lines.groupBy(i["category"].alias("category")).agg(
         F.count_distinct("orderId").alias("orders"),
@@ -180,7 +187,7 @@ def category_revenue(events: DataFrame) -> DataFrame:
 
 def customer_order_summary(events: DataFrame) -> DataFrame:
     """Per customer: distinct orders, items, spend, first and last order time."""
-    created = first_created_events(events).where(F.col("customerId").isNotNull())
+    created = first_created_events(_slim_baskets(events)).where(F.col("customerId").isNotNull())
     return created.groupBy("customerId").agg(
         F.count_distinct("orderId").cast("long").alias("orders"),
         F.sum(F.coalesce(F.size("items"), F.lit(0))).cast("long").alias("items"),
@@ -269,19 +276,19 @@ def order_sequence_anomalies(events: DataFrame) -> DataFrame:
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Event ids on more than one row: occurrences, distinct orders, exact replay or not.
 
-    Copies are identical when the smallest and largest whole-row value (all
-    columns but line_id) are equal, nulls counting as equal; min and max merge
-    partially, so no id's copies are collected.
+    Copies are identical when the smallest and largest digest of the whole row
+    (all columns but line_id) are equal, nulls counting as equal; min and max merge
+    partially, so only digests are shuffled and no id's copies are collected.
     """
     cols = [c for c in events.columns if c != "line_id"]
-    row = F.struct(*[F.col(c) for c in cols])
+    row = F.sha2(F.to_json(F.struct(*cols)), 256)
     agg = events.groupBy("id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("orderId").cast("long").alias("order_ids"),
         F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     return (agg.where(F.col("occurrences") > 1)
             .select("id", "occurrences", "order_ids",
-                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+                    (F.col("_lo") == F.col("_hi")).alias("identical")))
 
 
 def order_stage_durations(events: DataFrame) -> DataFrame:
