@@ -111,8 +111,8 @@ def prior_visit_pairs(visits: DataFrame, purchases: DataFrame,
     """Every (purchase, strictly earlier visit) pair on the same key.
 
     The output is quadratic in a hot key's rows by definition.  The join is
-    salted: a key's visits beyond ``rows_per_salt`` are dealt over several
-    tasks, each joined with all of the key's purchases.
+    salted: a key's visits and purchases beyond ``rows_per_salt`` are dealt into
+    parts, and each pair of parts is joined by a task of its own.
     """
     v = visits.select(F.col("line_id").alias("visit_line_id"), *KEY, F.col("date").alias("visit_date"))
     p = purchases.select(F.col("line_id").alias("purchase_line_id"), *KEY,

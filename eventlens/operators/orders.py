@@ -93,7 +93,10 @@ def span_days(events: DataFrame, start: str, end: str) -> DataFrame:
     shipped, completed).  Orders lacking either date are left out; negative
     spans are kept; ``event_count`` is returned for gating.
     """
-    m = order_milestones(events).where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    dates = dict(zip(MILESTONES, S.DATE_FIELDS))
+    m = (events.groupBy("orderId")
+         .agg(*[F.min(dates[m]).alias(m) for m in (start, end)], F.count(F.lit(1)).alias("event_count"))
+         .where(F.col(start).isNotNull() & F.col(end).isNotNull()))
     return m.select("orderId", "event_count", F.col(start), F.col(end),
                     div_toward_zero(millis_between(F.col(start), F.col(end)), MILLIS_PER_DAY).alias("days"))
 
@@ -211,9 +214,7 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
 
 def shipping_delay_histogram(events: DataFrame) -> DataFrame:
     """Orders per whole-day delay from approval to shipping (negative kept)."""
-    m = order_milestones(events).where(F.col("approved").isNotNull() & F.col("shipped").isNotNull())
-    days = div_toward_zero(millis_between(F.col("approved"), F.col("shipped")), MILLIS_PER_DAY)
-    return m.groupBy(days.alias("days")).agg(F.count(F.lit(1)).alias("orders"))
+    return approved_to_shipped_days(events).groupBy("days").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def approx_distinct_customers_daily(events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import cut_lineage
+
 # Rows of one key that a single join task takes before the key is split.
 ROWS_PER_SALT = 200_000
 
@@ -82,35 +84,50 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def salted_join(split: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner",
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                 cond: Column | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Equi-join on ``keys`` that spreads each hot key of ``split`` over several tasks.
-
-    A key with more than ``rows_per_salt`` rows in ``split`` gets
-    ``ceil(rows / rows_per_salt)`` salts: its ``split`` rows are dealt to the
-    salts by their position, so equal rows spread too, and its ``other`` rows
-    are copied to every salt.  How the short list of hot keys is joined in is left
-    to Spark, by its size.
-    ``how`` is ``inner`` or ``left`` (``split`` is the preserved side);
-    ``cond`` is an extra join condition over both sides' columns.
+    """Equi-join on ``keys`` that spreads the rows of hot keys on either side over several tasks.
+
+    A key with more than ``rows_per_salt`` rows on a side has that side's rows
+    dealt into parts by their position, so equal rows spread too.  Every part of
+    one side meets every part of the other in a task of its own.  How the short
+    list of hot keys is joined in is left to Spark, by its size.
+    ``how`` is ``inner`` or ``left``; ``cond`` is an extra condition over both
+    sides' columns, for inner joins.  The sides are named ``_l`` and ``_r``; they
+    should be stored tables, whose rows keep their positions when a task is repeated.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join keeps only the split side: use inner or left")
+    if how not in ("inner", "left") or (how == "left" and cond is not None):
+        raise ValueError("salted_join does inner joins, and left joins without a further condition")
     on = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
-    counts = split.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (counts.where(F.col("_n") > rows_per_salt)
-           .select(*keys, F.ceil(F.col("_n") / rows_per_salt).cast("int").alias("_salts")))
+    extra = [cond] if cond is not None else []
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        counts = side.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_salt)
+        other = "_right_parts" if name == "_left_parts" else "_left_parts"
+        return counts.select(*keys, F.ceil(F.col("_n") / rows_per_salt).cast("int").alias(name), F.lit(1).alias(other))
+
+    hot = (parts(left, "_left_parts").unionByName(parts(right, "_right_parts"))
+           .groupBy(*keys).agg(F.max("_left_parts").alias("_left_parts"), F.max("_right_parts").alias("_right_parts")))
+    hot = cut_lineage(hot)
     if hot.isEmpty():
-        cond_all = on + ([cond] if cond is not None else [])
-        return split.alias("_l").join(other.alias("_r"), _and(cond_all), how)
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    left = (split.join(hot, list(keys), "left")
-            .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts))
-            .drop("_salts"))
-    right = (other.join(hot, list(keys), "left")
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"))
-    cond_all = on + [F.col("_l._salt") == F.col("_r._salt")] + ([cond] if cond is not None else [])
-    return left.alias("_l").join(right.alias("_r"), _and(cond_all), how)
+        return left.alias("_l").join(right.alias("_r"), _and(on + extra), how)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Null keys match nothing, but a left join keeps their rows, so they are spread as well.
+        same = _and([F.col(f"_s.{k}").eqNullSafe(F.col(f"_h.{k}")) for k in keys])
+        count = lambda name: F.coalesce(F.col(f"_h.{name}_parts"), F.lit(1))
+        return (side.withColumn("_row", F.monotonically_increasing_id()).alias("_s").join(hot.alias("_h"), same, "left")
+                .select("_s.*", F.pmod("_s._row", count(own)).cast("int").alias(f"{own}_part"),
+                        count(other).alias("_copies"))
+                .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))))
+
+    on += [F.col(f"_l.{part}") == F.col(f"_r.{part}") for part in ("_left_part", "_right_part")]
+    joined = (dealt(left, "_left", "_right").alias("_l")
+              .join(dealt(right, "_right", "_left").alias("_r"), _and(on + extra), how))
+    if how == "left":
+        # A copied row has matches for certain; where its copy met an empty part, that is no lack of a match.
+        joined = joined.where((F.col("_l._copies") == 1) | F.col("_r._copies").isNotNull())
+    return joined
 
 
 def _and(conds: Sequence[Column]) -> Column:

@@ -22,14 +22,20 @@ from eventlens.sources.orderlog import decode_order_log as _decode_log
 from eventlens.sources.orderlog import decode_cancellations, raw_order_ids
 
 
-def log_events(spark: SparkSession, base_dir: str) -> DataFrame:
+# What the reports read of an event; the decoders build nothing else for them.
+MILESTONE_FIELDS = ("orderId", "eventName", *S.DATE_FIELDS)
+FULFILMENT_FIELDS = ("orderId", "createdDate", "completedDate")
+SHIPMENT_FIELDS = ("orderId", "approvedDate", "shippedDate")
+
+
+def log_events(spark: SparkSession, base_dir: str, fields=S.EVENT_COLUMNS) -> DataFrame:
     use_utc(spark)
-    return _decode_log(read_lines(spark, base_dir, "order_log_lines")).rows
+    return _decode_log(read_lines(spark, base_dir, "order_log_lines"), fields=fields).rows
 
 
-def json_events(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
+def json_events(spark: SparkSession, base_dir: str, fields=S.EVENT_COLUMNS, zone: str = "UTC") -> DataFrame:
     use_utc(spark)
-    return _decode_json(read_lines(spark, base_dir, "order_json_lines"), zone=zone).rows
+    return _decode_json(read_lines(spark, base_dir, "order_json_lines"), zone=zone, fields=fields).rows
 
 
 def decode_order_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,40 +68,40 @@ def decode_order_json_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_event_counts_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.event_counts(log_events(spark, base_dir), ascending=False)
+    return O.event_counts(log_events(spark, base_dir, ["eventName"]), ascending=False)
 
 
 def order_event_counts_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.event_counts(json_events(spark, base_dir), ascending=True)
+    return O.event_counts(json_events(spark, base_dir, ["eventName"]), ascending=True)
 
 
 def longest_orders_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.longest_orders(log_events(spark, base_dir), gate="event_count")
+    return O.longest_orders(log_events(spark, base_dir, FULFILMENT_FIELDS), gate="event_count")
 
 
 def longest_orders_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.longest_orders(json_events(spark, base_dir), gate="non_negative")
+    return O.longest_orders(json_events(spark, base_dir, FULFILMENT_FIELDS), gate="non_negative")
 
 
 def longest_orders_warsaw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report 2 on the JSON feed with payload times read as Europe/Warsaw wall time."""
-    return O.longest_orders(json_events(spark, base_dir, zone="Europe/Warsaw"), gate="non_negative")
+    return O.longest_orders(json_events(spark, base_dir, FULFILMENT_FIELDS, zone="Europe/Warsaw"), gate="non_negative")
 
 
 def slowest_shipments_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.slowest_shipments(log_events(spark, base_dir), gate="event_count")
+    return O.slowest_shipments(log_events(spark, base_dir, SHIPMENT_FIELDS), gate="event_count")
 
 
 def slowest_shipments_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.slowest_shipments(json_events(spark, base_dir), gate="non_negative")
+    return O.slowest_shipments(json_events(spark, base_dir, SHIPMENT_FIELDS), gate="non_negative")
 
 
 def top_customers_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.top_customers(log_events(spark, base_dir))
+    return O.top_customers(log_events(spark, base_dir, ["customerId"]))
 
 
 def top_customers_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.top_customers(json_events(spark, base_dir))
+    return O.top_customers(json_events(spark, base_dir, ["customerId"]))
 
 
 def union_order_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,23 +120,23 @@ def order_lifecycle_facts(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def order_stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.order_stage_durations(log_events(spark, base_dir))
+    return O.order_stage_durations(log_events(spark, base_dir, MILESTONE_FIELDS))
 
 
 def order_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.order_funnel(log_events(spark, base_dir))
+    return O.order_funnel(log_events(spark, base_dir, ["orderId", "eventName"]))
 
 
 def open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.open_orders(log_events(spark, base_dir))
+    return O.open_orders(log_events(spark, base_dir, ["line_id", "orderId", "eventName", "customerId", "createdDate"]))
 
 
 def orders_missing_created(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.orders_missing_created(log_events(spark, base_dir))
+    return O.orders_missing_created(log_events(spark, base_dir, MILESTONE_FIELDS))
 
 
 def order_sequence_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.order_sequence_anomalies(log_events(spark, base_dir))
+    return O.order_sequence_anomalies(log_events(spark, base_dir, MILESTONE_FIELDS))
 
 
 def duplicate_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,19 +152,19 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.daily_event_counts(log_events(spark, base_dir))
+    return O.daily_event_counts(log_events(spark, base_dir, MILESTONE_FIELDS))
 
 
 def shipping_delay_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.shipping_delay_histogram(log_events(spark, base_dir))
+    return O.shipping_delay_histogram(log_events(spark, base_dir, SHIPMENT_FIELDS))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.approx_distinct_customers_daily(log_events(spark, base_dir))
+    return O.approx_distinct_customers_daily(log_events(spark, base_dir, ["eventName", "customerId", "createdDate"]))
 
 
 def approx_fulfilment_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.approx_fulfilment_percentiles(log_events(spark, base_dir))
+    return O.approx_fulfilment_percentiles(log_events(spark, base_dir, MILESTONE_FIELDS))
 
 
 def canonical_order_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +184,8 @@ def order_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     cancelled = (decode_cancellations(read_lines(spark, base_dir, "order_log_lines")).groupBy("orderId")
                  .agg(F.count("*").alias("cancellations"), F.min("cancelled").alias("cancelled")))
-    created = log_events(spark, base_dir).groupBy("orderId").agg(F.min("createdDate").alias("created"))
+    created = (log_events(spark, base_dir, ["orderId", "createdDate"])
+               .groupBy("orderId").agg(F.min("createdDate").alias("created")))
     return cancelled.join(created, "orderId", "left").select(
         "orderId", "cancellations", "cancelled", "created",
         (F.unix_millis("cancelled") - F.unix_millis("created")).alias("to_cancel_ms"))

@@ -30,11 +30,7 @@ def store_addresses_grouped(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pairs(spark, base_dir, how):
-    """Address-rating pairs by exact store name, hot stores salted over several tasks.
-
-    The preserved side of an outer join is the one split by salt: addresses
-    for inner and left joins, ratings for the right join.
-    """
+    """Address-rating pairs by exact store name, hot stores spread over several tasks."""
     a, r = addresses(spark, base_dir), ratings(spark, base_dir)
     if how == "right":
         j = salted_join(r, a, ["store_name"], "left")

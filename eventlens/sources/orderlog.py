@@ -7,6 +7,8 @@ schema is inferred and no row leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,8 @@ def _canonical(line_id: Column, name: Column, p: Column, dates: dict[str, Column
     ] + [dates[d].alias(d) for d in S.DATE_FIELDS]
 
 
-def decode_order_log(lines: DataFrame, line_col: str = "line", header_time: bool = False) -> Parsed:
+def decode_order_log(lines: DataFrame, line_col: str = "line", header_time: bool = False,
+                     fields: Sequence[str] = S.EVENT_COLUMNS) -> Parsed:
     """Decode order-event log lines into canonical events.
 
     Lines that are not event lines, or whose event name is not one of the five
@@ -65,6 +68,7 @@ def decode_order_log(lines: DataFrame, line_col: str = "line", header_time: bool
 
     The header pattern runs twice per candidate line (event name, payload): a
     non-empty name group already proves the match.  The payload is parsed once.
+    Only ``fields`` are built, so a report that needs no dates parses none.
     With ``header_time`` the rows also carry ``logged_at``, the writer's clock
     from the line header (one more pattern run per line).
     """
@@ -90,16 +94,18 @@ def decode_order_log(lines: DataFrame, line_col: str = "line", header_time: bool
         *extra, F.col(line_col), SKIP,
         F.when(~one_json_object(F.col("_payload")), "not_json_object")
          .when(bad_ids(p), "bad_uuid").alias(REASON))
-    return split_tagged(tagged, S.EVENT_COLUMNS + extra, ["line_id", line_col])
+    return split_tagged(tagged, [*fields, *extra], ["line_id", line_col])
 
 
-def decode_order_json(lines: DataFrame, json_col: str = "json", zone: str = "UTC") -> Parsed:
+def decode_order_json(lines: DataFrame, json_col: str = "json", zone: str = "UTC",
+                      fields: Sequence[str] = S.EVENT_COLUMNS) -> Parsed:
     """Decode JSON-lines order events into canonical events.
 
     Keys map by exact name; absent keys and JSON nulls give null; unknown keys are
     ignored.  A line is rejected when it is not one JSON object, carries an id
     that is not a UUID, or has a date that does not parse.  Events of other kinds
-    are skipped.  Dates are read as wall time in ``zone`` (UTC by default).
+    are skipped.  Dates are read as wall time in ``zone`` (UTC by default).  The
+    rows hold ``fields`` only.
     """
     text = F.col(json_col)
     parsed = lines.select("line_id", json_col, parse_payload(text).alias("_p"))
@@ -117,7 +123,7 @@ def decode_order_json(lines: DataFrame, json_col: str = "json", zone: str = "UTC
                       F.when(malformed, "not_json_object")
                        .when(bad_ids(p), "bad_uuid")
                        .when(bad_date, "bad_date").alias(REASON)))
-    return split_tagged(tagged, S.EVENT_COLUMNS, ["line_id", json_col])
+    return split_tagged(tagged, list(fields), ["line_id", json_col])
 
 
 def raw_order_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -2,6 +2,9 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from eventlens import jobs
 from eventlens.operators.aggregates import register_average
 from eventlens.operators.relational import salted_join
@@ -85,10 +88,29 @@ def test_equal_rows_of_a_hot_key_spread_over_salts(spark):
     other = spark.createDataFrame([("hot", "x")] * 3, "k string, a string")
     joined = salted_join(same, other, ["k"], "left", rows_per_salt=100)
     assert joined.count() == 3001
-    sizes = [r["count"] for r in joined.where("_l.k = 'hot'").groupBy("_l._salt").count().collect()]
+    sizes = [r["count"] for r in joined.where("_l.k = 'hot'").groupBy("_l._left_part").count().collect()]
     assert len(sizes) == 10 and max(sizes) == 300
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_both_sides_of_a_hot_key_spread(spark, how):
+    left = spark.createDataFrame([("hot", "a")] * 300 + [("cold", "b")] + [(None, "n")] * 250, "k string, a string")
+    right = spark.createDataFrame([("hot", 1.0)] * 201 + [("other", 2.0)], "k string, r double")
+    joined = salted_join(left, right, ["k"], how, rows_per_salt=100)
+    rows = {tuple(r)[:2]: r["n"] for r in joined.groupBy("_l.a", "_r.r").agg(F.count("*").alias("n")).collect()}
+    assert rows == {("a", 1.0): 300 * 201} | ({("b", None): 1, ("n", None): 250} if how == "left" else {})
+    tasks = [r["count"] for r in joined.where("_r.k = 'hot'").groupBy("_l._left_part", "_l._right_part").count().collect()]
+    assert len(tasks) == 9 and max(tasks) == 100 * 67
+
+
+def test_left_join_keeps_one_row_where_a_copy_meets_an_empty_part(spark):
+    # All rows of the hot key lie two positions apart, so only one of its two parts is filled.
+    right = spark.createDataFrame([("hot" if i % 2 else f"k{i}", i) for i in range(40)], "k string, r int").coalesce(1)
+    left = spark.createDataFrame([("hot", "a"), ("none", "b")], "k string, a string")
+    joined = salted_join(left, right, ["k"], "left", rows_per_salt=10)
+    assert joined.where("_r.r is null").count() == 1 and joined.count() == 21
+
+
 def test_stream_options_reach_the_command_line():
     assert "files_per_batch" in jobs.run_stream.__annotations__
 

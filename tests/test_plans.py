@@ -50,7 +50,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = plan_text(rosters.department_salary_stats(spark, base))
     assert "PushedFilters: [IsNotNull(department.id)]" in text
     text = plan_text(orders.longest_orders_text(spark, base))
-    assert "ReadSchema: struct<line_id:bigint,line:string>" in text
+    assert "ReadSchema: struct<line:string>" in text
 
 
 def test_aggregations_combine_before_shuffling(spark, data_root):
@@ -59,3 +59,10 @@ def test_aggregations_combine_before_shuffling(spark, data_root):
                 stores.store_rating_combine):
         text = plan_text(job(spark, base))
         assert "partial_" in text, job.__name__
+
+
+def test_event_counts_build_neither_items_nor_dates(spark, data_root):
+    text = plan_text(orders.order_event_counts_text(spark, f"{data_root}/sf0.001"))
+    assert "gettimestamp" not in text.lower()
+    emitted = re.findall(r"inline\(.*", text)
+    assert emitted and not any("customerId" in e or "createdDate" in e for e in emitted)
