@@ -100,6 +100,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         raise ValueError("salted_join does inner joins, and left joins without a further condition")
     on = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
     extra = [cond] if cond is not None else []
+    # Null keys match nothing.  Only the kept side of a left join needs their rows; elsewhere they would count as hot.
+    named = _and([F.col(k).isNotNull() for k in keys])
+    left, right = left if how == "left" else left.where(named), right.where(named)
 
     def parts(side: DataFrame, name: str) -> DataFrame:
         counts = side.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_salt)
@@ -113,7 +116,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         return left.alias("_l").join(right.alias("_r"), _and(on + extra), how)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        # Null keys match nothing, but a left join keeps their rows, so they are spread as well.
+        # A left join keeps the left side's rows with null keys, so they are spread as well.
         same = _and([F.col(f"_s.{k}").eqNullSafe(F.col(f"_h.{k}")) for k in keys])
         count = lambda name: F.coalesce(F.col(f"_h.{name}_parts"), F.lit(1))
         return (side.withColumn("_row", F.monotonically_increasing_id()).alias("_s").join(hot.alias("_h"), same, "left")

@@ -111,6 +111,14 @@ def test_left_join_keeps_one_row_where_a_copy_meets_an_empty_part(spark):
     assert joined.where("_r.r is null").count() == 1 and joined.count() == 21
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_many_null_keys_on_the_other_side_cost_no_rows(spark, how):
+    left = spark.createDataFrame([("a", 1), (None, 2), (None, 3)], "k string, l int")
+    right = spark.createDataFrame([("a", 1)] + [(None, 2)] * 250, "k string, r int")
+    joined = salted_join(left, right, ["k"], how, rows_per_salt=100).select("_l.l", "_r.r")
+    assert sorted(map(tuple, joined.collect())) == [(1, 1)] + ([(2, None), (3, None)] if how == "left" else [])
+
+
 def test_stream_options_reach_the_command_line():
     assert "files_per_batch" in jobs.run_stream.__annotations__
 
