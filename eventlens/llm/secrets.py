@@ -3,8 +3,8 @@
 A text is scanned for assigned credentials, cloud access keys and long hex
 strings.  URL escapes, Unicode escapes, base64 and compressed base64 in it are
 decoded into further layers, which are scanned and unwrapped in turn; a layer
-seen before is not taken again, so the work ends.  Every finding is mapped back
-to the characters of the original text.
+seen before is not scanned again, so the work ends.  Every finding is mapped back
+to the characters of the original text, at each place where its layer occurs.
 """
 
 from __future__ import annotations
@@ -106,32 +106,48 @@ def _base64(text: str):
             yield layer, [m.span()] * len(layer)
 
 
+def _layers(layer: str):
+    """What is encoded in ``layer``, each with the source range of every character."""
+    yield from _escapes(PERCENT, _percent, layer)
+    yield from _escapes(UNICODE, _unicode, layer)
+    yield from _base64(layer)
+
+
 def find_secrets(text: str | None) -> tuple[list, list]:
     """Open findings and those in decoded layers, each ``(start, kind, end)`` in characters of ``text``.
 
     A decoded finding is named after its kind with ``encoded-`` before it, and
-    left out where an open finding already covers it.
+    left out where an open finding already covers it.  A layer is scanned once, and
+    its findings are mapped to every place where it occurs.
     """
     text = text or ""
     base = plain_secrets(text)
-    hidden, seen, work = set(), {text}, [(text, None)]
+    # For each layer, the layers it was decoded from with its source ranges there.
+    places, work, found = {text: []}, [text], []
     while work:
-        layer, origin = work.pop()
-        place = (lambda a, b: (a, b)) if origin is None else (
-            lambda a, b, o=origin: (min(x[0] for x in o[a:b]), max(x[1] for x in o[a:b])))
-        if origin is not None:
-            for start, kind, end in plain_secrets(layer):
-                start, end = place(start, end)
-                if not any(a <= start and end <= b for a, _, b in base):
-                    hidden.add((start, f"encoded-{KINDS[kind]}", end))
-        for inner, ranges in (*_escapes(PERCENT, _percent, layer), *_escapes(UNICODE, _unicode, layer),
-                              *_base64(layer)):
+        layer = work.pop()
+        if layer is not text:
+            found += [(layer, start, f"encoded-{KINDS[kind]}", end) for start, kind, end in plain_secrets(layer)]
+        for inner, ranges in _layers(layer):
             if inner is None:
-                start, end = place(*ranges[0])
-                hidden.add((start, "oversized", end))
-            elif inner not in seen:
-                seen.add(inner)
-                work.append((inner, [place(a, b) for a, b in ranges] if origin is not None else ranges))
+                found.append((layer, ranges[0][0], "oversized", ranges[0][1]))
+                continue
+            if inner not in places:
+                places[inner] = []
+                work.append(inner)
+            places[inner].append((layer, ranges))
+    # Findings move outwards until none is new, which also ends where layers contain each other.
+    seen = set(found)
+    while found:
+        layer, start, kind, end = found.pop()
+        for outer, ranges in places[layer]:
+            own = ranges[start:end]
+            moved = (outer, min(a for a, _ in own), kind, max(b for _, b in own))
+            if moved not in seen:
+                seen.add(moved)
+                found.append(moved)
+    hidden = {(a, kind, b) for layer, a, kind, b in seen if layer == text
+              and (kind == "oversized" or not any(c <= a and b <= d for c, _, d in base))}
     return [(a, KINDS[k], b) for a, k, b in base], sorted(hidden)
 
 
