@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,11 +31,17 @@ KINDS = ("assign", "access", "hex")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-TOKEN = re.compile(r"\S+")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++")
 # A compressed layer that inflates beyond this many bytes is reported as ``oversized`` instead of being unwrapped.
 MAX_LAYER_BYTES = 64 * 1024 * 1024
 
 
+def unreadable(text: str) -> bool:
+    """Whether ``text`` holds characters that no written text has."""
+    return not text.isprintable() and not all(c.isprintable() or c in "\t\r\n" for c in text)
+
+
 def plain_secrets(text: str) -> list[tuple[int, int, str]]:
     """``(start, kind order, end)`` of what stands openly in ``text``, leftmost first and apart within a kind."""
     found = []
@@ -45,20 +54,26 @@ def plain_secrets(text: str) -> list[tuple[int, int, str]]:
 
 
 def _escapes(pattern, decode, text: str):
-    """Tokens of ``text`` with their escapes decoded, and the source range of each decoded character."""
-    if not pattern.search(text):
+    """``text`` with its escapes decoded, and the source range of any part of that."""
+    out, runs, at, size = [], [], 0, 0
+    for m in pattern.finditer(text):
+        piece = decode(m[0])
+        out += [text[at:m.start()], piece]
+        size += m.start() - at
+        runs.append((size, size + len(piece), *m.span()))
+        size, at = size + len(piece), m.end()
+    if not runs:
         return
-    for token in TOKEN.finditer(text):
-        out, ranges, at = [], [], token.start()
-        for m in pattern.finditer(text, token.start(), token.end()):
-            piece = decode(m[0])
-            out += [text[at:m.start()], piece]
-            ranges += [(i, i + 1) for i in range(at, m.start())] + [m.span()] * len(piece)
-            at = m.end()
-        if out:
-            out.append(text[at:token.end()])
-            ranges += [(i, i + 1) for i in range(at, token.end())]
-            yield "".join(out), ranges
+    begins = [run[0] for run in runs]
+
+    def source(i: int) -> tuple[int, int]:
+        k = bisect_right(begins, i) - 1
+        if k < 0:
+            return i, i + 1
+        _, end, start, after = runs[k]
+        return (start, after) if i < end else (i - end + after, i - end + after + 1)
+
+    yield "".join([*out, text[at:]]), lambda a, b: (source(a)[0], source(b - 1)[1])
 
 
 def _percent(run: str) -> str:
@@ -69,9 +84,14 @@ def _unicode(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
+def _is_packed(data: bytes) -> bool:
+    """Whether ``data`` begins like gzip or zlib."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0)
+
+
 def _inflate(data: bytes) -> bytes | None:
     """The unpacked bytes, None where ``data`` isn't gzip or zlib; raises OverflowError beyond the limit."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0):
+    if not _is_packed(data):
         return None
     unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
     try:
@@ -83,8 +103,12 @@ def _inflate(data: bytes) -> bytes | None:
     return out
 
 
+def _within(start: int, end: int):
+    return lambda a, b: (start, end)
+
+
 def _base64(text: str):
-    """Readable layers in base64 runs; ``(None, range)`` for one that unpacks beyond the limit."""
+    """Readable layers in base64 runs; None for one that unpacks beyond the limit."""
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=")
         body = body[:len(body) - (len(body) % 4 == 1)]
@@ -93,24 +117,93 @@ def _base64(text: str):
             packed = _inflate(data)
             layer = (data if packed is None else packed).decode("utf-8")
         except OverflowError:
-            yield None, [m.span()]
+            yield None, _within(*m.span())
             continue
         except (binascii.Error, UnicodeDecodeError):
             continue
-        if not layer or not all(c.isprintable() or c in "\t\r\n" for c in layer):
+        if not layer or unreadable(layer):
             continue
         if packed is None and layer.isascii():
-            a, end = m.span()
-            yield layer, [(a + i * 4 // 3, min(end, a + (i * 8 + 13) // 6)) for i in range(len(layer))]
+            yield layer, lambda a, b, at=m.start(), end=m.end(): (at + a * 4 // 3, min(end, at + (b * 8 + 5) // 6))
         else:
-            yield layer, [m.span()] * len(layer)
+            yield layer, _within(*m.span())
+
+
+def _read_lines(lines: list[str], first: int) -> tuple[str | None, int, int, bool]:
+    """What base64 ``lines`` from ``first`` on say together, up to the first unreadable character.
+
+    Also the number of lines read whole and of those begun, and whether the text was
+    packed.  The text is None where it unpacks beyond the limit.
+    """
+    out, size, rest, unpack, begun = [], 0, "", None, False
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    for n in range(len(lines) - first):
+        rest += lines[first + n].replace("-", "+").replace("_", "/")
+        whole = len(rest) // 4 * 4
+        if first + n == len(lines) - 1 and len(rest) - whole > 1:
+            rest += "=" * (whole + 4 - len(rest))
+            whole += 4
+        data, rest = base64.b64decode(rest[:whole]), rest[whole:]
+        if data and not begun:
+            begun = True
+            unpack = zlib.decompressobj(zlib.MAX_WBITS | 32) if _is_packed(data) else None
+        try:
+            if unpack:
+                data = unpack.decompress(data, MAX_LAYER_BYTES + 1 - size)
+                size += len(data)
+                if size > MAX_LAYER_BYTES:
+                    return None, n, n + 1, True
+            piece = decoder.decode(data)
+        except zlib.error:
+            return "".join(out), n, n + 1, True
+        except UnicodeDecodeError as error:
+            piece, last = error.object[:error.start].decode("utf-8"), True
+        else:
+            last = False
+        if unreadable(piece):
+            piece, last = piece[:next(i for i, c in enumerate(piece) if unreadable(c))], True
+        out.append(piece)
+        if last or unpack and unpack.eof:
+            return "".join(out), n + (not last), n + 1, unpack is not None
+    return "".join(out), len(lines) - first, len(lines) - first, unpack is not None
+
+
+def _wrapped_base64(text: str):
+    """Readable layers in base64 that continues over line breaks.
+
+    Words before and after it can look like further lines, so reading starts anew at
+    the first line that the last reading didn't fill.
+    """
+    for m in WRAPPED.finditer(text):
+        spans = [line.span() for line in LINE.finditer(text, *m.span())]
+        lines = [text[a:b] for a, b in spans]
+        if sum(map(len, lines)) < 16:
+            continue
+        first = 0
+        while first < len(lines) - 1:
+            layer, filled, begun, packed = _read_lines(lines, first)
+            own = spans[first:first + begun]
+            first += max(1, filled)
+            if begun < 2 or layer is not None and len(layer) < (1 if packed else 12):
+                continue
+            if layer is None or packed or not layer.isascii():
+                yield layer, _within(own[0][0], own[-1][1])
+                continue
+            ends = list(accumulate(b - a for a, b in own))
+
+            def source(i: int, own=own, ends=ends) -> int:
+                k = min(bisect_right(ends, i), len(own) - 1)
+                return own[k][1] - ends[k] + min(i, ends[k] - 1)
+
+            yield layer, lambda a, b, source=source: (source(a * 4 // 3), source((b * 8 + 5) // 6 - 1) + 1)
 
 
 def _layers(layer: str):
-    """What is encoded in ``layer``, each with the source range of every character."""
+    """What is encoded in ``layer``, each with a function from its ranges to those of ``layer``."""
     yield from _escapes(PERCENT, _percent, layer)
     yield from _escapes(UNICODE, _unicode, layer)
     yield from _base64(layer)
+    yield from _wrapped_base64(layer)
 
 
 def find_secrets(text: str | None) -> tuple[list, list]:
@@ -122,27 +215,28 @@ def find_secrets(text: str | None) -> tuple[list, list]:
     """
     text = text or ""
     base = plain_secrets(text)
-    # For each layer, the layers it was decoded from with its source ranges there.
+    # For each layer, the layers it was decoded from with the way to its source ranges there.
     places, work, found = {text: []}, [text], []
     while work:
         layer = work.pop()
         if layer is not text:
             found += [(layer, start, f"encoded-{KINDS[kind]}", end) for start, kind, end in plain_secrets(layer)]
-        for inner, ranges in _layers(layer):
+        for inner, source in _layers(layer):
             if inner is None:
-                found.append((layer, ranges[0][0], "oversized", ranges[0][1]))
+                start, end = source(0, 1)
+                found.append((layer, start, "oversized", end))
                 continue
             if inner not in places:
                 places[inner] = []
                 work.append(inner)
-            places[inner].append((layer, ranges))
+            places[inner].append((layer, source))
     # Findings move outwards until none is new, which also ends where layers contain each other.
     seen = set(found)
     while found:
         layer, start, kind, end = found.pop()
-        for outer, ranges in places[layer]:
-            own = ranges[start:end]
-            moved = (outer, min(a for a, _ in own), kind, max(b for _, b in own))
+        for outer, source in places[layer]:
+            a, b = source(start, end)
+            moved = (outer, a, kind, b)
             if moved not in seen:
                 seen.add(moved)
                 found.append(moved)
