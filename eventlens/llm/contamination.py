@@ -2,7 +2,7 @@
 
 A document is read through windows of an item's size.  Windows that share a
 five-word shingle with an item get a SimHash fingerprint; fingerprints are looked
-up by blocks of their bits, with one bit of a block allowed to differ, which finds
+up by blocks of their bits, with two bits of a block allowed to differ, which finds
 every item within the Hamming radius.  Each find is then confirmed by the exact
 similarity of the shingles, weighted by how often they occur.  Everything runs as
 DataFrame expressions.
@@ -17,10 +17,10 @@ from eventlens.llm.store import written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Widths of the fingerprint's blocks.  Two fingerprints that differ in up to RADIUS = 2 x 6 - 1 bits have a block
-# in which they differ in one bit at most.
+# Widths of the fingerprint's blocks.  Two fingerprints that differ in up to RADIUS = 3 x 6 - 1 bits have a block
+# in which they differ in two bits at most.
 BLOCKS = (11, 11, 11, 11, 10, 10)
-RADIUS = 2 * len(BLOCKS) - 1
+RADIUS = 3 * len(BLOCKS) - 1
 # Benchmark shingles that are sent to every task at a time (about 50 MB); a larger benchmark is taken in several parts.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -54,12 +54,13 @@ def fingerprints(rows: DataFrame, keys: list[str], own: str) -> DataFrame:
 
 
 def block_keys(value: Column, neighbours: bool) -> Column:
-    """``block * 2^11 + bits`` for each block; with ``neighbours`` also for all values one bit away."""
+    """``block * 2^11 + bits`` for each block; with ``neighbours`` also for all values one or two bits away."""
     keys, low = [], 0
     for number, width in enumerate(BLOCKS):
         bits = F.shiftrightunsigned(value, low).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
         low += width
-        for flip in [0, *(1 << i for i in range(width))] if neighbours else [0]:
+        for flip in sorted({1 << i ^ 1 << j for i in range(width) for j in range(width)}
+                           | {1 << i for i in range(width)}) if neighbours else [0]:
             keys.append(bits.bitwiseXOR(F.lit(flip).cast("long")) + number * 2048)
     return F.array(*keys)
 
