@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (ann, archives, contamination, licenses, neardup, packing, repeats, secrets,
+from eventlens.llm import (ann, archives, contamination, licenses, likelihood, neardup, packing, repeats, secrets,
                            toxicity, urlfilter)
 from eventlens.session import read_table
 
@@ -82,3 +82,10 @@ def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """What is left of every document without its long repeated passages."""
     return repeats.remove_repeats(read_table(spark, input_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely each document is under a model of the documents; a tenth of all ids is held out to measure it."""
+    test = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = likelihood.likelihoods(read_table(spark, input_dir, "documents"), ~test)
+    return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
