@@ -14,6 +14,7 @@ WEIGHTS = (0.6, 0.4)
 REG = 0.1
 MAX_ITER = 20
 TOL = 1e-4
+PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
 
 
 def points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,39 +34,34 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, base_dir: str):
-    data = split_points(spark, base_dir)
-    train = data.where(F.col("split") == "train")
-    n_features = data.select(F.max("num_features")).first()[0] or 0
-    return data, train, M.fit_logistic(train, n_features, REG, MAX_ITER, TOL)
+    """The split points, stored once since several passes follow, and the classifier fitted to the training part."""
+    data = cut_lineage(split_points(spark, base_dir))
+    n_features = data.agg(F.max("num_features")).first()[0] or 0
+    return data, M.fit_logistic(data.where(F.col("split") == "train"), n_features, REG, MAX_ITER, TOL)
 
 
 def train_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit on the training split; report sizes, final objective and test ROC AUC.
-
-    The parsed, split points are cut from their lineage once, since the fit,
-    the objective, the scores and the counts each pass over them.
-    """
-    data = cut_lineage(split_points(spark, base_dir))
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-    n_features = data.select(F.max("num_features")).first()[0] or 0
-    fit = M.fit_logistic(train, n_features, REG, MAX_ITER, TOL)
-    final_loss = train.agg(M.objective(train, fit.weights, REG)).first()[0]
-    auc = M.roc_auc(M.score(test, fit.weights))
-    n_test = test.count()
+    """Fit on the training split; report sizes, final objective and test ROC AUC."""
+    data, fit = _fit(spark, base_dir)
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     return spark.createDataFrame(
-        [(fit.n_train, n_test, fit.num_features, float(final_loss), auc)],
+        [(train.count(), test.count(), len(fit.weights) - 1, M.objective(train, fit, REG), M.roc_auc(M.score(test, fit)))],
         "n_train bigint, n_test bigint, num_features int, final_loss double, auc double")
 
 
 def logistic_loss_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, fit = _fit(spark, base_dir)
-    return M.loss_history(spark, fit)
+    return M.loss_history(spark, _fit(spark, base_dir)[1])
 
 
 def score_test_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    data, _, fit = _fit(spark, base_dir)
-    return M.score(data.where(F.col("split") == "test"), fit.weights)
+    data, fit = _fit(spark, base_dir)
+    return M.score(data.where(F.col("split") == "test"), fit)
+
+
+def tune_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out loss and ROC AUC of five penalties in five-fold cross-validation, and which penalty to choose."""
+    data = cut_lineage(points(spark, base_dir).withColumn("fold", F.pmod("point_id", F.lit(5))))
+    return M.cross_validate(data, PENALTIES, 5, data.agg(F.max("num_features")).first()[0] or 0)
 
 
 def feature_auc(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,6 +82,47 @@ def test_fit_reaches_the_minimum(spark, data_root, scale):
         assert result["auc"] >= 0.80
 
 
+def test_wide_sparse_points(spark):
+    """A million features, fifty entries a point: the gradient of the whole objective vanishes at the fitted weights."""
+    rng = np.random.default_rng(3)
+    width, entries, n, reg = 1_000_000, 50, 600, 0.01
+    indices = np.sort(np.stack([rng.choice(width // 2 if i % 2 else width, entries, replace=False) for i in range(n)]), axis=1)
+    indices[:, 0] = np.arange(n) % 20
+    values = rng.normal(size=(n, entries))
+    labels = ((indices[:, 0] % 5 > 0) ^ (rng.random(n) < 0.1)).astype(float)
+    rows = [(i, float(labels[i]), indices[i].tolist(), values[i].tolist(), width) for i in range(n)]
+    points = spark.createDataFrame(rows, "point_id long, label double, indices array<int>, values array<double>, num_features int")
+    fit = M.fit_logistic(points, width, reg, max_iter=100, tol=1e-10)
+    w = fit.weights
+    margin = (values * w[indices]).sum(axis=1) + w[-1]
+    off = (1 / (1 + np.exp(-margin)) - labels) / n
+    gradient = reg * w
+    np.add.at(gradient, indices, off[:, None] * values)
+    gradient[-1] += off.sum()       # the intercept is penalised like any weight
+    assert len(w) == width + 1 and w[-1] > 0.1 and np.linalg.norm(gradient) < 1e-4
+    scored = {r["point_id"]: r["score"] for r in M.score(points, fit).collect()}
+    np.testing.assert_allclose([scored[i] for i in range(n)], 1 / (1 + np.exp(-margin)), atol=1e-9)
+
+
+def test_cross_validation_against_exact_fits(spark, data_root):
+    rows = J.points(spark, f"{data_root}/sf0.01").collect()
+    n = rows[0]["num_features"]
+    x, y = dense(rows, n), np.array([r["label"] for r in rows])
+    fold = np.array([r["point_id"] % 5 for r in rows])
+    got = {r["reg"]: r for r in J.tune_logistic_classifier(spark, f"{data_root}/sf0.01").collect()}
+    assert sorted(got) == [0.0001, 0.001, 0.01, 0.1, 1.0]
+    for reg, row in got.items():
+        losses, aucs = np.zeros(len(y)), []
+        for k in range(5):
+            out = fold == k
+            m = x[out] @ newton(x[~out], y[~out], reg)
+            losses[out] = np.logaddexp(0, m) - y[out] * m
+            aucs.append(brute_auc(list(m), list(y[out])))
+        assert abs(row["loss"] - losses.mean()) <= 0.01 * losses.mean()
+        assert abs(row["auc"] - np.mean(aucs)) <= 0.01 * np.mean(aucs)
+    assert [r for r, row in got.items() if row["chosen"]] == [min(got, key=lambda r: (got[r]["loss"], -r))]
+
+
 def test_feature_auc_matches_brute_force(spark):
     rows = [(i, f"{i % 2} 1:{(i * 7) % 5} 3:{(i * 3) % 4 + i / 1000}" if i % 5 else f"{i % 2} 2:1.5")
             for i in range(600)]
