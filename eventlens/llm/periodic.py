@@ -46,30 +46,30 @@ def tiles(n: int, low: int, high: int, core: int = TILE_WORDS) -> Iterator[tuple
         yield max(0, at - high), min(n, at + core + REPEATS * high), at, min(n, at + core)
 
 
-def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all stretches of ``size`` words; ``size`` is a power of two."""
-    hashes, width = mix(codes + np.uint64(1)), 1
-    while width < size:
-        hashes = hashes[:-width] * ODD + hashes[width:]
-        hashes ^= hashes >> SHIFT
-        width *= 2
+def doubled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all stretches of ``2 * width`` words, from those of ``width`` words."""
+    hashes = hashes[:-width] * ODD + hashes[width:]
+    hashes ^= hashes >> SHIFT
     return hashes
 
 
-def tile_fragments(codes: np.ndarray, low: int, high: int, first: int, last: int) -> set[tuple[int, int, int]]:
+def tile_fragments(codes: np.ndarray, hashes: np.ndarray, low: int, high: int, first: int, last: int) -> set[tuple[int, int, int]]:
     """``(period, from, to)``: maximal stretches within a tile where each word equals the one a period on.
 
-    Looks at boundaries between ``first`` and ``last`` only.  Multiples of a shorter period are left out.
+    ``hashes`` has those of all stretches of ``max(low, SHORT)`` words.  Looks at boundaries between ``first`` and
+    ``last`` only.  Multiples of a shorter period are left out.
     """
     size = max(low, SHORT)
     step = size if low == 1 else size // 2
-    hashes = window_hashes(codes, size)
     at = np.arange(first, min(last, len(hashes) - low), step)
     if not len(at):
         return set()
     # A row per boundary: the stretches that begin `low` to `high - 1` words on.  The last rows reach beyond the tile.
-    later = np.lib.stride_tricks.sliding_window_view(np.r_[hashes, np.zeros(high, np.uint64)], high - low)
-    row, period = np.nonzero(later[at + low] == hashes[at, None])
+    longer = np.concatenate((hashes, np.zeros(high, np.uint64)))
+    later = np.ndarray((len(at), high - low), np.uint64, longer, 8 * (first + low), (8 * step, 8))
+    row, period = np.nonzero(later == hashes[at, None])
+    if not len(row):
+        return set()
     start, period = at[row], period + low
     # In a run, the first boundary is followed by at least one and a half periods of equal words.
     more = np.maximum(size, (3 * period + 1) // 2) - size
@@ -99,14 +99,22 @@ def tile_fragments(codes: np.ndarray, low: int, high: int, first: int, last: int
 
 def fragments(words: list, core: int = TILE_WORDS) -> list[tuple[int, int, int]]:
     """``(period, from, to)`` of the fragments of all runs of ``words``; ``to`` is a period before the fragment's end."""
-    number = {word: i for i, word in enumerate(dict.fromkeys(words))}
-    codes = np.fromiter(map(number.__getitem__, words), np.uint64, len(words))
     found = []
-    if len(number) == len(words):
+    number = {word: i for i, word in enumerate(set(words))}
+    if len(words) < LEAST_WORDS or len(number) == len(words):
         return found
+    codes = np.array([number[word] for word in words], np.uint64)
+    hashes, width = mix(codes + np.uint64(1)), 1
+    while width < SHORT:
+        hashes, width = doubled(hashes, width), 2 * width
+    ordered = np.sort(hashes)
+    if not np.any(ordered[1:] == ordered[:-1]):
+        return found    # a run has the same eight words in two places
     for low, high in octaves(len(words)):
+        while width < low:
+            hashes, width = doubled(hashes, width), 2 * width
         for start, end, first, last in tiles(len(words), low, high, core):
-            for period, a, b in tile_fragments(codes[start:end], low, high, first - start, last - start):
+            for period, a, b in tile_fragments(codes[start:end], hashes[start:end - width + 1], low, high, first - start, last - start):
                 cut = a == 0 < start or b == end - start - period < len(words) - start - period
                 if cut or b - a + period >= max(LEAST_WORDS, REPEATS * period):
                     found.append((period, start + a, start + b))
