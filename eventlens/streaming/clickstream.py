@@ -1,12 +1,15 @@
 """Streaming visit-before-purchase counts over two arriving line folders.
 
 Visits and purchases may arrive in any relative order: a visit can land after
-a purchase it precedes in time.  Per (clientId, productId) the state keeps the
-key's visit and purchase seconds as sorted (second, count) arrays and the pair
-total; each micro-batch adds, for its new purchases, the earlier visits among
-all visits seen so far, and for its new visits, the later purchases seen
-before this batch.  State size follows the key's distinct seconds, not its
-rows.  Changed totals upsert into the output table.
+a purchase it precedes in time.  State is kept in two levels, so that a busy key's history isn't
+rewritten with every batch:
+
+* for each (clientId, productId, day), the day's visit and purchase seconds as sorted
+  (second, count) arrays and the pairs within the day; only days with new rows are touched;
+* for each (clientId, productId), one row of totals a day, from which pairs across days follow.
+  A second query keeps these; it reads the days that the first one has changed.
+
+A day has at most 86,400 seconds, however hot its key.  Changed totals upsert into the output table.
 """
 
 from __future__ import annotations
@@ -17,16 +20,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventlens.operators.clickstream import SECONDS_PER_DAY
 from eventlens.sources.clickstream import parse_purchase_lines, parse_visit_lines
+from eventlens.streaming.orders import run_until_idle
 from eventlens.streaming.upsert import batch_writer, read_latest
 
 LINES_SCHEMA = "line_id bigint, line string"
 OUTPUT = T.StructType([T.StructField("clientId", T.StringType()),
                        T.StructField("productId", T.StringType()),
                        T.StructField("visits_before", T.LongType())])
-STATE = T.StructType([T.StructField(n, T.ArrayType(T.LongType()))
-                      for n in ("visit_s", "visit_n", "purchase_s", "purchase_n")]
-                     + [T.StructField("pairs", T.LongType())])
+DAY_STATE = T.StructType([T.StructField(n, T.ArrayType(T.LongType()))
+                          for n in ("visit_s", "visit_n", "purchase_s", "purchase_n")]
+                         + [T.StructField("pairs", T.LongType())])
+DAY_TOTALS = T.StructType(OUTPUT.fields[:2] + [T.StructField(n, T.LongType()) for n in ("day", "visits", "purchases", "pairs")])
+KEY_STATE = T.StructType([T.StructField(n, T.ArrayType(T.LongType())) for n in ("day", "visits", "purchases", "pairs")])
 
 
 def _pair_counter():
@@ -72,11 +79,31 @@ def _pair_counter():
             pairs += int(np.where(at > 0, cum[np.maximum(at - 1, 0)], 0).sum())
         ps, pn = merge(ps, pn, new_p)
         state.update((vs.tolist(), vn.tolist(), ps.tolist(), pn.tolist(), int(pairs)))
-        yield pd.DataFrame({"clientId": [key[0]], "productId": [key[1]], "visits_before": [int(pairs)]})
+        yield pd.DataFrame({"clientId": [key[0]], "productId": [key[1]], "day": [int(key[2])],
+                            "visits": [int(vn.sum())], "purchases": [int(pn.sum())], "pairs": [int(pairs)]})
 
     return count_pairs
 
 
+def _day_merger():
+    import numpy as np
+    import pandas as pd
+
+    def merge_days(key, batches, state):
+        """Pairs of a key: those within each day, and each day's purchases with all visits of earlier days."""
+        days = dict(zip(*[[int(d) for d in state.get[0]], zip(*map(list, state.get[1:]))])) if state.exists else {}
+        for pdf in batches:
+            for day, *now in pdf[["day", "visits", "purchases", "pairs"]].itertuples(index=False, name=None):
+                days[day] = max(days.get(day, (0, 0, 0)), tuple(now))    # counts only grow, so the largest are the latest
+        order = sorted(days)
+        visits, purchases, pairs = (np.array(column, dtype=np.int64) for column in zip(*[days[d] for d in order]))
+        state.update((order, visits.tolist(), purchases.tolist(), pairs.tolist()))
+        total = pairs.sum() + (purchases * (np.cumsum(visits) - visits)).sum()
+        yield pd.DataFrame({"clientId": [key[0]], "productId": [key[1]], "visits_before": [int(total)]})
+
+    return merge_days
+
+
 def visits_before_purchase_stream(spark: SparkSession, visit_dir: str, purchase_dir: str,
                                   out_dir: str, checkpoint_dir: str, rejects_dir: str | None = None,
                                   files_per_batch: int | None = None,
@@ -94,14 +121,22 @@ def visits_before_purchase_stream(spark: SparkSession, visit_dir: str, purchase_
     events = (visits.rows.select("clientId", "productId", sec.alias("t"), F.lit(True).alias("is_visit"))
               .unionByName(purchases.rows.select("clientId", "productId", sec.alias("t"),
                                                  F.lit(False).alias("is_visit"))))
-    totals = events.groupBy("clientId", "productId").applyInPandasWithState(
-        _pair_counter(), OUTPUT, STATE, "Update", GroupStateTimeout.NoTimeout)
+    days = events.withColumn("day", F.floor(F.col("t") / SECONDS_PER_DAY)).groupBy("clientId", "productId", "day").applyInPandasWithState(
+        _pair_counter(), DAY_TOTALS, DAY_STATE, "Append", GroupStateTimeout.NoTimeout)
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
 
-    queries = [trig(totals.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir))
-                    .option("checkpointLocation", f"{checkpoint_dir}/pairs")).start()]
+    # One query follows the days, a second one, fed by its results, the totals of their keys.
+    changed = f"{checkpoint_dir}/changed-days"
+    queries = [trig(days.writeStream.format("parquet").option("path", changed)
+                    .option("checkpointLocation", f"{checkpoint_dir}/days")).start()]
+    if available_now:
+        run_until_idle(queries)
+    totals = (spark.readStream.schema(DAY_TOTALS).parquet(changed).groupBy("clientId", "productId")
+              .applyInPandasWithState(_day_merger(), OUTPUT, KEY_STATE, "Update", GroupStateTimeout.NoTimeout))
+    queries.append(trig(totals.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir))
+                        .option("checkpointLocation", f"{checkpoint_dir}/pairs")).start())
     if rejects_dir:
         for name, parsed in (("visits", visits), ("purchases", purchases)):
             queries.append(trig(parsed.rejects.writeStream.format("parquet")

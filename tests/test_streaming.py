@@ -69,8 +69,8 @@ def test_order_streams_survive_a_restart(spark, tmp_path):
 def test_visit_stream_accepts_visits_after_their_purchases(spark, tmp_path):
     t0 = dt.datetime(2024, 1, 1)
     fmt = lambda t: t.strftime("%d.%m.%Y %H:%M:%S")
-    visits = [f"{fmt(t0 + dt.timedelta(seconds=37 * i))} c{i % 3} p{i % 2}" for i in range(200)]
-    purchases = [f"{fmt(t0 + dt.timedelta(seconds=53 * i))} c{i % 3} p{i % 2} x{i}" for i in range(80)]
+    visits = [f"{fmt(t0 + dt.timedelta(seconds=3700 * i))} c{i % 3} p{i % 2}" for i in range(200)]
+    purchases = [f"{fmt(t0 + dt.timedelta(seconds=5300 * i))} c{i % 3} p{i % 2} x{i}" for i in range(80)]
     purchases += ["bad line", purchases[0]]
     vdir, pdir = f"{tmp_path}/v", f"{tmp_path}/p"
     land(spark, pdir, purchases, 0)
