@@ -94,11 +94,15 @@ def span_days(events: DataFrame, start: str, end: str) -> DataFrame:
     spans are kept; ``event_count`` is returned for gating.
     """
     dates = dict(zip(MILESTONES, S.DATE_FIELDS))
-    m = (events.groupBy("orderId")
-         .agg(*[F.min(dates[m]).alias(m) for m in (start, end)], F.count(F.lit(1)).alias("event_count"))
-         .where(F.col(start).isNotNull() & F.col(end).isNotNull()))
-    return m.select("orderId", "event_count", F.col(start), F.col(end),
-                    div_toward_zero(millis_between(F.col(start), F.col(end)), MILLIS_PER_DAY).alias("days"))
+    return spans(events.groupBy("orderId").agg(*[F.min(dates[m]).alias(m) for m in (start, end)],
+                                               F.count(F.lit(1)).alias("event_count")), start, end)
+
+
+def spans(milestones: DataFrame, start: str, end: str) -> DataFrame:
+    """Whole days between two milestones of each order that has both, from a table with one row per order."""
+    return milestones.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
+        "orderId", "event_count", start, end,
+        div_toward_zero(millis_between(F.col(start), F.col(end)), MILLIS_PER_DAY).alias("days"))
 
 
 def created_to_completed_days(events: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def category_revenue(events: DataFrame) -> DataFrame:
 
 def customer_order_summary(events: DataFrame) -> DataFrame:
     """Per customer: distinct orders, items, spend, first and last order time."""
-    created = first_created_events(_slim_baskets(events)).where(F.col("customerId").isNotNull())
+    created = first_created_events(_slim_baskets(events.where(F.col("customerId").isNotNull())))
     return created.groupBy("customerId").agg(
         F.count_distinct("orderId").cast("long").alias("orders"),
         F.sum(F.coalesce(F.size("items"), F.lit(0))).cast("long").alias("items"),

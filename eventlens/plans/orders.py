@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators import orders as O
-from eventlens.operators import sales
+from eventlens.operators import order_store, sales
+from eventlens.operators.drift import payload_drift
 from eventlens.session import new_run_dir, read_lines, stored, use_utc
 from eventlens.sources.orderlog import decode_order_json as _decode_json
 from eventlens.sources.orderlog import decode_order_log as _decode_log
-from eventlens.sources.orderlog import decode_cancellations, raw_order_ids
+from eventlens.sources.orderlog import decode_cancellations, log_payloads, raw_order_ids
 
 
 # What the reports read of an event; the decoders build nothing else for them.
@@ -231,3 +232,21 @@ def order_reports(spark: SparkSession, log_dir: str, reports=(1, 2, 3, 4), out_d
                                   F.col(tables[n][1]).alias("subject"), F.col(tables[n][2]).cast("long").alias("value"))
               for n in sorted(set(reports))]
     return reduce(DataFrame.union, chosen)
+
+
+def update_order_reports(spark: SparkSession, log_dir: str, store_dir: str) -> DataFrame:
+    """The four order reports over all text logs that have ever reached ``log_dir``; only new files are decoded.
+
+    ``store_dir`` keeps what earlier runs found.  See ``eventlens.operators.order_store``.
+    """
+    use_utc(spark)
+    order_store.add_new_files(spark, log_dir, store_dir, _decode_log)
+    return order_store.stored_reports(spark, store_dir)
+
+
+def order_payload_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields and types in both feeds' payloads by event kind and day, and whether a field is new or seen for the last time."""
+    use_utc(spark)
+    text = log_payloads(read_lines(spark, base_dir, "order_log_lines")).select(F.lit("text").alias("feed"), "payload")
+    feed = read_lines(spark, base_dir, "order_json_lines").select(F.lit("json").alias("feed"), F.col("json").alias("payload"))
+    return payload_drift(text.union(feed))

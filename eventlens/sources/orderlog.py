@@ -154,3 +154,11 @@ def decode_cancellations(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .where(is_uuid(p["id"]) & is_uuid(p["orderId"]))
             .select(F.lower(p["orderId"]).alias("orderId"), parse_event_time(p["cancelledDate"]).alias("cancelled"))
             .where(F.col("cancelled").isNotNull()))
+
+
+def log_payloads(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(payload)``: the payload text of every event line, whatever its event's name."""
+    line = F.col(line_col)
+    return (lines.where(line.contains(" --- ["))
+            .select(F.when(F.regexp_extract(line, ORDER_LINE_PATTERN, 7) != "", F.regexp_extract(line, ORDER_LINE_PATTERN, 8))
+                    .alias("payload")).where("payload is not null"))

@@ -49,12 +49,16 @@ def order_log_lines(events: DataFrame) -> DataFrame:
     return events.select("line_id", line.alias("line"))
 
 
+def event_json(*extra: str) -> Column:
+    """A canonical event as one JSON object, ``extra`` columns first; null fields are left out."""
+    return F.to_json(F.struct(
+        *extra, "id", "orderId", "eventName", "status", "customerId", "items",
+        *[_fmt(F.col(d)).alias(d) for d in S.DATE_FIELDS]))
+
+
 def order_json_lines(events: DataFrame) -> DataFrame:
     """Render events as one JSON object per line; null fields are left out."""
-    payload = F.to_json(F.struct(
-        "id", "orderId", "eventName", "status", "customerId", "items",
-        *[_fmt(F.col(d)).alias(d) for d in S.DATE_FIELDS]))
-    return events.select("line_id", payload.alias("json"))
+    return events.select("line_id", event_json().alias("json"))
 
 
 def write_text(lines: DataFrame, path: str, col: str, mode: str = "append") -> None:
