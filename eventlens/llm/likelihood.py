@@ -225,6 +225,8 @@ def likelihoods(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     ``score`` is the model's log10 probability of the text, ``base_score`` that of single words with a little added to
     every count, ``n_known`` the number of tokens that occur in training texts.
     """
+    # A block is one large row, so Python takes few at a time.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES)
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_col).alias("text"))
     tuning = F.col("train") & (F.pmod(F.xxhash64("text"), F.lit(TUNING)) == 0)
