@@ -27,7 +27,7 @@ from eventlens.llm.store import written
 
 # Text in a block, and about as much behind the hashes of one owner.  A block takes about 20 times as much memory.
 # Messages between blocks and owners grow with the square of their number: beyond some terabytes, raise this.
-BLOCK_BYTES = 6 * 1024 * 1024
+BLOCK_BYTES = 3 * 1024 * 1024
 TUNING = 20          # one in so many training texts teaches the weights
 ADDED = 0.1          # added to every count in the plain word model
 STEPS = 8            # steps in which probabilities double, when tokens are counted for the weights
