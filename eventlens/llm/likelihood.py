@@ -63,13 +63,16 @@ def keyed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, the lowest bytes of all first, so that sorted or small ones compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """Numbers as bytes: how many each takes, then the lowest bytes of all, and so on; sorted and small ones compress well."""
+    used = (int(values.max()).bit_length() + 7) // 8 or 1
+    return bytes([used]) + values.view(np.uint8).reshape(len(values), -1).T[:used].tobytes()
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    parts = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((parts.shape[1], np.dtype(kind).itemsize), np.uint8)
+    out[:, :data[0]] = parts.T
+    return out.view(kind).ravel()
 
 
 def _blocks(size: int):
@@ -163,6 +166,7 @@ def _answered(batch: pa.RecordBatch, name: str):
         _, own, pair = keyed(words)
         answers = sorted(batch.column("answers")[row].as_py(), key=lambda a: a["owner"])
         yield row, ends, own, pair, np.concatenate([unpacked(a[name], np.uint64) for a in answers])
+        pa.default_memory_pool().release_unused()
 
 
 def _count_chances(size: int, vocabulary: int):
