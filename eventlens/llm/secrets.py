@@ -9,9 +9,7 @@ to the characters of the original text, at each place where its layer occurs.
 
 from __future__ import annotations
 
-import base64
 import binascii
-import codecs
 import hashlib
 import re
 import zlib
@@ -28,18 +26,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
+ESCAPE_SIGN = re.compile(r"[%\\]")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++")
-# A compressed layer that inflates beyond this many bytes is reported as ``oversized`` instead of being unwrapped.
-MAX_LAYER_BYTES = 64 * 1024 * 1024
-
-
-def unreadable(text: str) -> bool:
-    """Whether ``text`` holds characters that no written text has."""
-    return not text.isprintable() and not all(c.isprintable() or c in "\t\r\n" for c in text)
+# No credential, open or escaped, is shorter than 12 characters or holds others than these.
+READABLE = re.compile(rb"[\t\n\r\x20-\x7E]{12,}")
+PACKED = re.compile(rb"\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA]")
+# Unpacked data is scanned in pieces of this many bytes, each beginning with the end of the one before.
+PIECE_BYTES, OVERLAP_BYTES = 8 * 1024 * 1024, 64 * 1024
 
 
 def plain_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -53,157 +50,125 @@ def plain_secrets(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
-def _escapes(pattern, decode, text: str):
-    """``text`` with its escapes decoded, and the source range of any part of that."""
-    out, runs, at, size = [], [], 0, 0
-    for m in pattern.finditer(text):
-        piece = decode(m[0])
-        out += [text[at:m.start()], piece]
-        size += m.start() - at
-        runs.append((size, size + len(piece), *m.span()))
-        size, at = size + len(piece), m.end()
-    if not runs:
+def _unescaped(text: str):
+    """``text`` without URL and Unicode escapes, those that only appear by decoding others included.
+
+    Read from the end, each escape finds what follows it decoded already, so one pass
+    is enough at any depth.  An escaped byte becomes the character of its number.
+    """
+    if not ESCAPE.search(text):
         return
-    begins = [run[0] for run in runs]
+    # What follows, last part first: a decoded character or None for the text itself, and its source range.
+    parts, end = [], len(text)
+
+    def following(count: int) -> list[tuple[str, int]]:
+        """The next characters, each with the end of its source, taken off ``parts``."""
+        taken = []
+        while parts and len(taken) < count:
+            char, a, b = parts.pop()
+            if char is None and b - a > 1:
+                parts.append((None, a + 1, b))
+                b = a + 1
+            taken.append((char or text[a], a, b))
+        return taken
+
+    for at in reversed([m.start() for m in ESCAPE_SIGN.finditer(text)]):
+        if at + 1 < end:
+            parts.append((None, at + 1, end))
+        char, after, end = text[at], at + 1, at
+        while char in "%\\":
+            mark, digits = ("", 2) if char == "%" else ("u", 4)
+            taken = following(len(mark) + digits)
+            code = "".join(c for c, _, _ in taken)
+            if len(code) < len(mark) + digits or not code.startswith(mark) or not HEX_DIGITS.issuperset(code[len(mark):]):
+                parts += [(c, a, b) for c, a, b in reversed(taken)]
+                break
+            char, after = chr(int(code[len(mark):], 16)), taken[-1][2]
+        parts.append((char, at, after))
+    if end:
+        parts.append((None, 0, end))
+    parts.reverse()
+    begins = [0, *accumulate(b - a if char is None else 1 for char, a, b in parts)]
 
     def source(i: int) -> tuple[int, int]:
         k = bisect_right(begins, i) - 1
-        if k < 0:
-            return i, i + 1
-        _, end, start, after = runs[k]
-        return (start, after) if i < end else (i - end + after, i - end + after + 1)
-
-    yield "".join([*out, text[at:]]), lambda a, b: (source(a)[0], source(b - 1)[1])
-
-
-def _percent(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-
+        char, a, b = parts[k]
+        return (a + i - begins[k], a + i - begins[k] + 1) if char is None else (a, b)
 
-def _unicode(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+    yield ("".join(text[a:b] if char is None else char for char, a, b in parts),
+           lambda a, b: (source(a)[0], source(b - 1)[1]))
 
 
-def _is_packed(data: bytes) -> bool:
-    """Whether ``data`` begins like gzip or zlib."""
-    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0)
+def _unpacked(data: memoryview, left: list[int]):
+    """What gzip members or a zlib stream at the start of ``data`` hold, in overlapping pieces.
 
-
-def _inflate(data: bytes) -> bytes | None:
-    """The unpacked bytes, None where ``data`` isn't gzip or zlib; raises OverflowError beyond the limit."""
-    if not _is_packed(data):
-        return None
-    unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        out = unpack.decompress(data, MAX_LAYER_BYTES)
-    except zlib.error:
-        return None
-    if unpack.unconsumed_tail:
-        raise OverflowError
-    return out
-
-
-def _within(start: int, end: int):
-    return lambda a, b: (start, end)
-
-
-def _base64(text: str):
-    """Readable layers in base64 runs; None for one that unpacks beyond the limit."""
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=")
-        body = body[:len(body) - (len(body) % 4 == 1)]
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4), b"-_" if "-" in body or "_" in body else None)
-            packed = _inflate(data)
-            layer = (data if packed is None else packed).decode("utf-8")
-        except OverflowError:
-            yield None, _within(*m.span())
-            continue
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if not layer or unreadable(layer):
-            continue
-        if packed is None and layer.isascii():
-            yield layer, lambda a, b, at=m.start(), end=m.end(): (at + a * 4 // 3, min(end, at + (b * 8 + 5) // 6))
-        else:
-            yield layer, _within(*m.span())
-
-
-def _read_lines(lines: list[str], first: int) -> tuple[str | None, int, int, bool]:
-    """What base64 ``lines`` from ``first`` on say together, up to the first unreadable character.
-
-    Also the number of lines read whole and of those begun, and whether the text was
-    packed.  The text is None where it unpacks beyond the limit.
+    Ends quietly where the data is damaged or cut off; ``left`` then holds the number of bytes not read.
     """
-    out, size, rest, unpack, begun = [], 0, "", None, False
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    for n in range(len(lines) - first):
-        rest += lines[first + n].replace("-", "+").replace("_", "/")
-        whole = len(rest) // 4 * 4
-        if first + n == len(lines) - 1 and len(rest) - whole > 1:
-            rest += "=" * (whole + 4 - len(rest))
-            whole += 4
-        data, rest = base64.b64decode(rest[:whole]), rest[whole:]
-        if data and not begun:
-            begun = True
-            unpack = zlib.decompressobj(zlib.MAX_WBITS | 32) if _is_packed(data) else None
+    held = b""
+    while PACKED.match(data):
+        unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
         try:
-            if unpack:
-                data = unpack.decompress(data, MAX_LAYER_BYTES + 1 - size)
-                size += len(data)
-                if size > MAX_LAYER_BYTES:
-                    return None, n, n + 1, True
-            piece = decoder.decode(data)
+            while not unpack.eof:
+                got = unpack.decompress(data, PIECE_BYTES)
+                data = unpack.unconsumed_tail
+                if not got and not data:
+                    break
+                held += got
+                if len(held) >= PIECE_BYTES:
+                    yield held.decode("latin-1")
+                    held = held[-OVERLAP_BYTES:]
         except zlib.error:
-            return "".join(out), n, n + 1, True
-        except UnicodeDecodeError as error:
-            piece, last = error.object[:error.start].decode("utf-8"), True
-        else:
-            last = False
-        if unreadable(piece):
-            piece, last = piece[:next(i for i, c in enumerate(piece) if unreadable(c))], True
-        out.append(piece)
-        if last or unpack and unpack.eof:
-            return "".join(out), n + (not last), n + 1, unpack is not None
-    return "".join(out), len(lines) - first, len(lines) - first, unpack is not None
-
-
-def _wrapped_base64(text: str):
-    """Readable layers in base64 that continues over line breaks.
-
-    Words before and after it can look like further lines, so reading starts anew at
-    the first line that the last reading didn't fill.
-    """
-    for m in WRAPPED.finditer(text):
-        spans = [line.span() for line in LINE.finditer(text, *m.span())]
-        lines = [text[a:b] for a, b in spans]
-        if sum(map(len, lines)) < 16:
-            continue
-        first = 0
-        while first < len(lines) - 1:
-            layer, filled, begun, packed = _read_lines(lines, first)
-            own = spans[first:first + begun]
-            first += max(1, filled)
-            if begun < 2 or layer is not None and len(layer) < (1 if packed else 12):
-                continue
-            if layer is None or packed or not layer.isascii():
-                yield layer, _within(own[0][0], own[-1][1])
-                continue
-            ends = list(accumulate(b - a for a, b in own))
+            break
+        data = unpack.unused_data
+        left[0] = len(data)
+    if held:
+        yield held.decode("latin-1")
 
-            def source(i: int, own=own, ends=ends) -> int:
-                k = min(bisect_right(ends, i), len(own) - 1)
-                return own[k][1] - ends[k] + min(i, ends[k] - 1)
 
-            yield layer, lambda a, b, source=source: (source(a * 4 // 3), source((b * 8 + 5) // 6 - 1) + 1)
+def _base64(chars: str, place):
+    """Layers anywhere in base64 ``chars``; ``place`` gives the source range of a range of them.
+
+    What stands before the encoded part shifts it, so all four ways to group the characters are read.
+    """
+    chars = chars.replace("-", "+").replace("_", "/")
+    for shift in range(4):
+        body = chars[shift:len(chars) - ((len(chars) - shift) % 4 == 1)]
+        data = binascii.a2b_base64(body + "=" * (-len(body) % 4))
+
+        def source(a: int, b: int, shift=shift) -> tuple[int, int]:
+            return place(shift + a * 4 // 3, shift + (b * 8 + 5) // 6)
+
+        for m in READABLE.finditer(data):
+            yield m[0].decode("ascii"), lambda a, b, at=m.start(), source=source: source(at + a, at + b)
+        at = 0
+        while m := PACKED.search(data, at):
+            start, left = m.start(), [None]
+            for piece in _unpacked(memoryview(data)[start:], left):
+                # Where a stream ends is known only after its last piece, and asked for later still.
+                yield piece, lambda a, b, start=start, left=left, n=len(data), source=source: source(
+                    start, n - (left[0] or 0))
+            at = start + 1 if left[0] is None else len(data) - left[0]
 
 
 def _layers(layer: str):
     """What is encoded in ``layer``, each with a function from its ranges to those of ``layer``."""
-    yield from _escapes(PERCENT, _percent, layer)
-    yield from _escapes(UNICODE, _unicode, layer)
-    yield from _base64(layer)
-    yield from _wrapped_base64(layer)
+    yield from _unescaped(layer)
+    for m in BASE64.finditer(layer):
+        yield from _base64(m[0], lambda a, b, at=m.start(): (at + a, at + b))
+    for m in WRAPPED.finditer(layer):
+        if m.end() - m.start() <= 16:
+            continue
+        lines = [line.span() for line in LINE.finditer(layer, *m.span())]
+        ends = list(accumulate(b - a for a, b in lines))
+        if ends[-1] < 16:
+            continue
+
+        def source(i: int, lines=lines, ends=ends) -> int:
+            k = bisect_right(ends, i)
+            return lines[k][1] - ends[k] + i
+
+        yield from _base64("".join(layer[a:b] for a, b in lines),
+                           lambda a, b, source=source: (source(a), source(b - 1) + 1))
 
 
 def find_secrets(text: str | None) -> tuple[list, list]:
@@ -215,21 +180,23 @@ def find_secrets(text: str | None) -> tuple[list, list]:
     """
     text = text or ""
     base = plain_secrets(text)
+    name = lambda layer: hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest()
     # For each layer, the layers it was decoded from with the way to its source ranges there.
-    places, work, found = {text: []}, [text], []
-    while work:
-        layer = work.pop()
-        if layer is not text:
-            found += [(layer, start, f"encoded-{KINDS[kind]}", end) for start, kind, end in plain_secrets(layer)]
-        for inner, source in _layers(layer):
-            if inner is None:
-                start, end = source(0, 1)
-                found.append((layer, start, "oversized", end))
-                continue
-            if inner not in places:
-                places[inner] = []
-                work.append(inner)
-            places[inner].append((layer, source))
+    outermost = name(text)
+    places, found = {outermost: []}, []
+    open_layers = [(outermost, _layers(text))]
+    while open_layers:
+        outer, layers = open_layers[-1]
+        inner, source = next(layers, (None, None))
+        if inner is None:
+            open_layers.pop()
+            continue
+        own = name(inner)
+        if own not in places:
+            places[own] = []
+            found += [(own, start, f"encoded-{KINDS[kind]}", end) for start, kind, end in plain_secrets(inner)]
+            open_layers.append((own, _layers(inner)))
+        places[own].append((outer, source))
     # Findings move outwards until none is new, which also ends where layers contain each other.
     seen = set(found)
     while found:
@@ -240,8 +207,9 @@ def find_secrets(text: str | None) -> tuple[list, list]:
             if moved not in seen:
                 seen.add(moved)
                 found.append(moved)
-    hidden = {(a, kind, b) for layer, a, kind, b in seen if layer == text
-              and (kind == "oversized" or not any(c <= a and b <= d for c, _, d in base))}
+    starts, reach = [a for a, _, _ in base], [0, *accumulate((b for _, _, b in base), max)]
+    hidden = {(a, kind, b) for layer, a, kind, b in seen
+              if layer == outermost and reach[bisect_right(starts, a)] < b}
     return [(a, KINDS[k], b) for a, k, b in base], sorted(hidden)
 
 
