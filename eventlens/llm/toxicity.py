@@ -4,12 +4,14 @@ Two words are alike in this kernel when they hold the same letters in the same
 order; letters in between only weaken the match, so stretched, inflected and
 disguised insults stay close to the plain ones.  The kernel is taken against a few
 landmark strings found in labelled texts, which turns every sentence into a short
-vector (Nyström approximation) for the machine.  A text is as toxic as its worst
-sentence.
+vector (Nyström approximation) for the machine.  Words are compared piece by piece
+to their ends, so an insult is also seen behind a comma or in a text without spaces.
+A text is as toxic as its worst sentence.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -20,11 +22,16 @@ from pyspark.sql import functions as F
 
 TRAIN_TEXTS = 1_500     # labelled texts of each class that are learned from, chosen by a hash of the id
 LANDMARKS = 32
-ORDER, DECAY, POWER = 3, 0.7, 4     # letters of a shared subsequence, weight of each letter it spans, sharpening
+ORDER, DECAY, POWER = 3, 0.8, 4     # letters of a shared subsequence, weight of each letter it spans, sharpening
 LEAST_SHARE = 0.6       # kernel values under this share of a landmark's own count as 0
-LETTERS = 14            # beginning of a word, start mark included, that landmarks are compared with
+LETTERS = 13            # of the longest landmark, start mark included
+INSERTED = 3            # letters that may be inserted into an insult without fail
+WINDOW = 25             # letters looked at together; a longer token is text without spaces, and has several windows
 CACHED_WORDS = 500_000
-NO_MARKS = {c: None for c in range(33, 127) if not chr(c).isalnum()}
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+NO_MARKS = str.maketrans("", "", MARKS)
+# Between words of a token: punctuation, and where Latin letters follow those of other scripts.
+WORD_BREAK = re.compile(rf"[{re.escape(MARKS)}]+|(?<=[^\0-\u024F])(?=[^\W\u0250-\U0010FFFF])")
 
 
 def bare(word: str) -> str:
@@ -32,9 +39,27 @@ def bare(word: str) -> str:
     return "^" + (word if word.isalnum() else word.translate(NO_MARKS))
 
 
+def windows(word: str) -> list[str]:
+    """The forms of a token that are compared with landmarks.
+
+    Punctuation within a token may split words or hide one, so it is read both ways.
+    Text without spaces is cut into overlapping windows that hold every stretched insult
+    whole; ``~`` before them says that words may start anywhere.
+    """
+    forms = [bare(word)]
+    if not (word.isascii() and word.isalnum()):
+        parts = "^" + WORD_BREAK.sub("^", word.strip(MARKS))
+        if parts != forms[0] and parts != "^":
+            forms.append(parts)
+    step = WINDOW - LETTERS - INSERTED
+    return [piece for form in forms for piece in (
+        [form] if len(form) <= WINDOW else
+        ["~" + form[at:at + WINDOW - 1] for at in range(0, len(form) - WINDOW + 1 + step, step)])]
+
+
 def letters(words: list[str]) -> np.ndarray:
-    """Character codes, one row per word, 0 after its end; only the beginning of long words."""
-    return np.array(words, dtype=f"U{LETTERS}").view(np.uint32).reshape(len(words), LETTERS)
+    """Character codes, one row per window or landmark, 0 after its end."""
+    return np.array(words, dtype=f"U{WINDOW}").view(np.uint32).reshape(len(words), WINDOW)
 
 
 def subsequence_kernel(codes: np.ndarray, landmark: str) -> np.ndarray:
@@ -75,40 +100,63 @@ class Scorer:
     weights: np.ndarray = None
     slope: float = 1.0
     offset: float = 0.0
-    own: np.ndarray = None
+    own: np.ndarray = None      # kernel of each landmark with itself, and with itself without its start mark
+    inner: np.ndarray = None
     plain: set = field(default_factory=set)     # words without any likeness, not looked at again
     marked: dict = field(default_factory=dict)  # kernel values of the others
 
     def __post_init__(self):
-        codes = letters(self.landmarks) if self.landmarks else np.zeros((0, LETTERS), np.uint32)
+        codes = letters(self.landmarks)
         self.sets = letter_set(codes)
         self.own = np.array([subsequence_kernel(codes[i:i + 1], w)[0] for i, w in enumerate(self.landmarks)])
+        self.inner = np.array([subsequence_kernel(codes[i:i + 1, 1:], w)[0] for i, w in enumerate(self.landmarks)])
 
     def kernels(self, words: list[str]) -> np.ndarray:
-        """Sharpened, normalised kernel of each word's beginning with each landmark."""
+        """Sharpened, normalised kernel of each landmark with the stretch of each window that is most like it."""
         codes = letters(words)
         held, out = letter_set(codes), np.zeros((len(words), len(self.landmarks)))
         for j, landmark in enumerate(self.landmarks):
             # Without all but one of the landmark's letters the value is small, and counts as 0.
             near = np.flatnonzero(np.bitwise_count(held & self.sets[j]) >= np.bitwise_count(self.sets[j]) - 1)
-            if len(near):
-                part = codes[near]
-                part[:, len(landmark) + 1:] = 0     # room for one inserted letter
-                share = subsequence_kernel(part, landmark) / self.own[j]
-                for i in np.flatnonzero(share >= LEAST_SHARE):
-                    word = words[near[i]][:len(landmark) + 1]
-                    alike = share[i] * np.sqrt(self.own[j] / subsequence_kernel(part[i:i + 1], word)[0])
-                    out[near[i], j] = max(0.0, alike) ** POWER
+            # No stretch of a window is more like the landmark than the window before normalising.
+            # In text without spaces the start mark is missing.
+            most = np.where(codes[near, 0] == ord("~"), self.inner[j], self.own[j])
+            for i in near[subsequence_kernel(codes[near], landmark) >= LEAST_SHARE * most]:
+                out[i, j] = self.best_stretch(words[i], j) ** POWER
         return out
 
+    def best_stretch(self, word: str, j: int) -> float:
+        """Normalised kernel of landmark ``j`` with the best stretch of ``word``, 0 for a small one.
+
+        It begins with the same letter, or ``closer`` would be a disguise of ``loser``.  Letters that the
+        landmark doesn't have were inserted: they widen gaps, but don't count as the word's own.
+        """
+        landmark, n = self.landmarks[j], len(self.landmarks[j])
+        starts = [at for at in range(1, len(word)) if word[at] == landmark[1] and (word[0] == "~" or word[at - 1] == "^")]
+        stretches = sorted({"^" + word[at:at + size] for at in starts for size in range(n - 2, n + INSERTED)})
+        if not stretches:
+            return 0.0
+        share = subsequence_kernel(letters(stretches), landmark) / self.own[j]
+        kept = ["".join(c for c in stretch if c in landmark) for stretch in stretches]
+        best = int(np.argmax(share / np.sqrt([len(k) for k in kept])))
+        if share[best] < LEAST_SHARE:
+            return 0.0
+        own = subsequence_kernel(letters([kept[best]]), kept[best])[0]
+        return min(1.0, share[best] * np.sqrt(self.own[j] / own))
+
     def learn_words(self, words: set[str]) -> None:
         """Fill the caches for words not met before."""
         new = [w for w in words if w not in self.plain and w not in self.marked]
-        if len(self.plain) + len(new) > CACHED_WORDS:
+        if len(self.plain) + len(self.marked) + len(new) > CACHED_WORDS:
             self.plain.clear()
+            self.marked.clear()
+            new = list(words)
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
-            rows = self.kernels([bare(w) for w in part])
+            pieces = [windows(w) for w in part]
+            rows = self.kernels([piece for own in pieces for piece in own])
+            begins = np.cumsum([0, *map(len, pieces[:-1])])
+            rows = np.maximum.reduceat(rows, begins) if rows.size else np.zeros((len(part), len(self.landmarks)))
             some = rows.any(axis=1)
             for i in np.flatnonzero(some):
                 self.marked[part[i]] = rows[i]
@@ -145,7 +193,7 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, most: int = LANDMARKS)
     """Word beginnings that tell toxic texts from others, each chosen for texts that the earlier ones miss."""
     def stems(text: str) -> set[str]:
         words = {bare(w) for w in text.lower().split()}
-        return {w[:n] for w in words for n in range(5, min(len(w), LETTERS - 1) + 1)}
+        return {w[:n] for w in words for n in range(5, min(len(w), LETTERS) + 1)}
 
     held: dict[str, set[int]] = {}
     for i in np.flatnonzero(toxic):
@@ -191,10 +239,11 @@ def train(texts: list[str], toxic: np.ndarray) -> Scorer:
     n = len(scorer.landmarks)
     rows = np.zeros((len(texts), n))
     if n:
-        for i, text in enumerate(texts):
-            words = text.lower().split()
-            scorer.learn_words(set(words))
-            rows[i] = max(scorer.sentences(words), key=np.sum, default=rows[i])
+        for at in range(0, len(texts), 500):
+            words = [t.lower().split() for t in texts[at:at + 500]]
+            scorer.learn_words(set().union(*words))
+            for i, own in enumerate(words, at):
+                rows[i] = max(scorer.sentences(own), key=np.sum, default=rows[i])
         # Nyström: whiten by the landmarks' own kernel matrix.
         own = scorer.kernels(scorer.landmarks)
         value, vector = np.linalg.eigh((own + own.T) / 2)
