@@ -289,6 +289,9 @@ def score(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str
 
 
 def keep_below(docs: DataFrame, scorer: Scorer, limit: float, text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose text scores below ``limit``, unchanged."""
+    """Rows of ``docs`` whose text scores below ``limit``, unchanged; repeated rows stay repeated.
+
+    Null and empty texts count as texts without any insult.
+    """
     rate = F.pandas_udf(lambda texts: pd.Series(scorer.scores([t or "" for t in texts])), "double")
     return docs.where(rate(F.col(text_col)) < limit)
