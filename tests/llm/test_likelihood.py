@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm import likelihood
+from eventlens.llm.store import written
+from tests.conftest import plan_text
 
 COLUMNS = "doc_id long, text string, train boolean, score string"
 
@@ -83,3 +85,11 @@ def test_weights_are_learned(spark):
     value = lambda w: cells[:, 3] @ np.log(np.c_[chances, np.ones(400)] @ w)
     for other in generator.dirichlet(np.ones(3), 500):
         assert value(weights[5]) >= value(other) - 1e-3 * abs(value(other))
+
+
+def test_tasks_hold_few_blocks_and_the_answers_of_one(spark):
+    few = written(spark.range(10).coalesce(1), "few-rows", 4)
+    assert len(few.inputFiles()) == 3 and few.count() == 10
+    docs = spark.createDataFrame([(1, "a b a"), (2, "b a")], "doc_id long, text string")
+    plan = plan_text(likelihood.likelihoods(docs, F.lit(True)))
+    assert "CoGroup" in plan and "collect_list" not in plan
