@@ -11,6 +11,8 @@ from eventlens.session import cut_lineage
 
 # Rows of one key that a single join task takes before the key is split.
 ROWS_PER_SALT = 200_000
+# Pairs of rows of one key that a single join task makes before the key is split.
+PAIRS_PER_SALT = 4_000_000
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -85,11 +87,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-                cond: Column | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                cond: Column | None = None, rows_per_salt: int = ROWS_PER_SALT,
+                pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
     """Equi-join on ``keys`` that spreads the rows of hot keys on either side over several tasks.
 
     A key with more than ``rows_per_salt`` rows on a side has that side's rows
-    dealt into parts by their position, so equal rows spread too.  Every part of
+    dealt into parts by their position, so equal rows spread too.  A key whose rows make
+    more than ``pairs_per_salt`` pairs has its larger side dealt into more parts.  Every part of
     one side meets every part of the other in a task of its own.  How the short
     list of hot keys is joined in is left to Spark, by its size.
     ``how`` is ``inner`` or ``left``; ``cond`` is an extra condition over both
@@ -104,13 +108,20 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     named = _and([F.col(k).isNotNull() for k in keys])
     left, right = left if how == "left" else left.where(named), right.where(named)
 
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        counts = side.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_salt)
-        other = "_right_parts" if name == "_left_parts" else "_left_parts"
-        return counts.select(*keys, F.ceil(F.col("_n") / rows_per_salt).cast("int").alias(name), F.lit(1).alias(other))
-
-    hot = (parts(left, "_left_parts").unionByName(parts(right, "_right_parts"))
-           .groupBy(*keys).agg(F.max("_left_parts").alias("_left_parts"), F.max("_right_parts").alias("_right_parts")))
+    def counts(side: DataFrame, name: str) -> DataFrame:
+        n = lambda own: F.count(F.lit(1)) if own == name else F.lit(0).cast("long")
+        return side.groupBy(*keys).agg(n("_left").alias("_left"), n("_right").alias("_right"))
+
+    both = counts(left, "_left").unionByName(counts(right, "_right")).groupBy(*keys).agg(
+        F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    by_rows = lambda side: F.greatest(F.ceil(F.col(side) / rows_per_salt), F.lit(1))
+    # As doubles, since the pairs of two very hot sides exceed a long.
+    more = F.ceil(F.col("_left").cast("double") * F.col("_right") / pairs_per_salt / by_rows("_left") / by_rows("_right"))
+    more = F.greatest(more, F.lit(1))
+    left_larger = F.col("_left") >= F.col("_right")
+    hot = both.select(*keys, (by_rows("_left") * F.when(left_larger, more).otherwise(1)).cast("int").alias("_left_parts"),
+                      (by_rows("_right") * F.when(left_larger, 1).otherwise(more)).cast("int").alias("_right_parts")
+                      ).where("_left_parts > 1 or _right_parts > 1")
     hot = cut_lineage(hot)
     if hot.isEmpty():
         return left.alias("_l").join(right.alias("_r"), _and(on + extra), how)

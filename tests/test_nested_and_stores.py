@@ -53,3 +53,11 @@ def test_salted_join_equals_plain_join(spark, how):
     salted = salted_join(big, small, ["k"], how, rows_per_salt=50).select("_l.k", "_l.a", "_r.r")
     assert "Expand" in plan_text(salted) or "Generate" in plan_text(salted)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_key_with_few_rows_but_many_pairs_is_dealt_over_tasks(spark):
+    left = spark.range(300).selectExpr("'hot' k", "id a")
+    right = spark.range(40).selectExpr("'hot' k", "id r")
+    joined = salted_join(left, right, ["k"], pairs_per_salt=1_000)
+    assert joined.select("_l.a", "_r.r").distinct().count() == joined.count() == 12_000
+    assert joined.groupBy("_l._left_part").count().agg({"count": "max"}).first()[0] <= 1_500
