@@ -4,104 +4,71 @@ Visits and purchases may arrive in any relative order: a visit can land after
 a purchase it precedes in time.  State is kept in two levels, so that a busy key's history isn't
 rewritten with every batch:
 
-* for each (clientId, productId, day), the day's visit and purchase seconds as sorted
-  (second, count) arrays and the pairs within the day; only days with new rows are touched;
-* for each (clientId, productId), one row of totals a day, from which pairs across days follow.
-  A second query keeps these; it reads the days that the first one has changed.
+* for each (clientId, productId, day), how many visits and purchases fell on each second;
+* for each (clientId, productId), in a row without a day, how many fell on each day.
 
-A day has at most 86,400 seconds, however hot its key.  Changed totals upsert into the output table.
+The first gives the pairs within a day, the second those across days.  Both are counts of distinct
+values, which Spark aggregates for all keys at once.  A day has at most 86,400 seconds, however hot its
+key.  Changed totals upsert into the output table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventlens.operators.clickstream import SECONDS_PER_DAY
+from eventlens.operators.clickstream import KEY, SECONDS_PER_DAY
 from eventlens.sources.clickstream import parse_purchase_lines, parse_visit_lines
-from eventlens.streaming.orders import run_until_idle
-from eventlens.streaming.upsert import batch_writer, read_latest
+from eventlens.streaming.upsert import BATCH_COL, batch_writer, read_latest
 
 LINES_SCHEMA = "line_id bigint, line string"
-OUTPUT = T.StructType([T.StructField("clientId", T.StringType()),
-                       T.StructField("productId", T.StringType()),
-                       T.StructField("visits_before", T.LongType())])
-DAY_STATE = T.StructType([T.StructField(n, T.ArrayType(T.LongType()))
-                          for n in ("visit_s", "visit_n", "purchase_s", "purchase_n")]
-                         + [T.StructField("pairs", T.LongType())])
-DAY_TOTALS = T.StructType(OUTPUT.fields[:2] + [T.StructField(n, T.LongType()) for n in ("day", "visits", "purchases", "pairs")])
-KEY_STATE = T.StructType([T.StructField(n, T.ArrayType(T.LongType())) for n in ("day", "visits", "purchases", "pairs")])
-
-
-def _pair_counter():
-    # Built here so the function ships to Python workers by value.
-    import numpy as np
-    import pandas as pd
-
-    def merge(times, counts, new):
-        if len(new) == 0:
-            return times, counts
-        u, c = np.unique(new, return_counts=True)
-        allt = np.concatenate([times, u])
-        allc = np.concatenate([counts, c])
-        order = np.argsort(allt, kind="stable")
-        allt, allc = allt[order], allc[order]
-        keys, idx = np.unique(allt, return_index=True)
-        return keys, np.add.reduceat(allc, idx)
-
-    def count_pairs(key, batches, state):
-        if state.exists:
-            vs, vn, ps, pn, pairs = state.get
-            vs, vn = np.asarray(vs, dtype=np.int64), np.asarray(vn, dtype=np.int64)
-            ps, pn = np.asarray(ps, dtype=np.int64), np.asarray(pn, dtype=np.int64)
-        else:
-            vs = vn = ps = pn = np.zeros(0, dtype=np.int64)
-            pairs = 0
-        new_v, new_p = [], []
-        for pdf in batches:
-            new_v.append(pdf.loc[pdf["is_visit"], "t"].to_numpy(dtype=np.int64))
-            new_p.append(pdf.loc[~pdf["is_visit"], "t"].to_numpy(dtype=np.int64))
-        new_v = np.concatenate(new_v) if new_v else np.zeros(0, dtype=np.int64)
-        new_p = np.concatenate(new_p) if new_p else np.zeros(0, dtype=np.int64)
-        # Later purchases seen before this batch, for each new visit.
-        if len(new_v) and len(ps):
-            cum = np.cumsum(pn)
-            at = np.searchsorted(ps, new_v, side="right")
-            pairs += int((cum[-1] - np.where(at > 0, cum[np.maximum(at - 1, 0)], 0)).sum())
-        vs, vn = merge(vs, vn, new_v)
-        # Earlier visits among all visits so far, for each new purchase.
-        if len(new_p) and len(vs):
-            cum = np.cumsum(vn)
-            at = np.searchsorted(vs, new_p, side="left")
-            pairs += int(np.where(at > 0, cum[np.maximum(at - 1, 0)], 0).sum())
-        ps, pn = merge(ps, pn, new_p)
-        state.update((vs.tolist(), vn.tolist(), ps.tolist(), pn.tolist(), int(pairs)))
-        yield pd.DataFrame({"clientId": [key[0]], "productId": [key[1]], "day": [int(key[2])],
-                            "visits": [int(vn.sum())], "purchases": [int(pn.sum())], "pairs": [int(pairs)]})
-
-    return count_pairs
-
-
-def _day_merger():
-    import numpy as np
-    import pandas as pd
-
-    def merge_days(key, batches, state):
-        """Pairs of a key: those within each day, and each day's purchases with all visits of earlier days."""
-        days = dict(zip(*[[int(d) for d in state.get[0]], zip(*map(list, state.get[1:]))])) if state.exists else {}
-        for pdf in batches:
-            for day, *now in pdf[["day", "visits", "purchases", "pairs"]].itertuples(index=False, name=None):
-                days[day] = max(days.get(day, (0, 0, 0)), tuple(now))    # counts only grow, so the largest are the latest
-        order = sorted(days)
-        visits, purchases, pairs = (np.array(column, dtype=np.int64) for column in zip(*[days[d] for d in order]))
-        state.update((order, visits.tolist(), purchases.tolist(), pairs.tolist()))
-        total = pairs.sum() + (purchases * (np.cumsum(visits) - visits)).sum()
-        yield pd.DataFrame({"clientId": [key[0]], "productId": [key[1]], "visits_before": [int(total)]})
-
-    return merge_days
+OUTPUT = "clientId string, productId string, visits_before bigint"
+PARTS = "clientId string, productId string, day bigint, pairs bigint"
+# Frequent-item counts are exact while there are no more different values than this: each second, or day, of both kinds.
+VALUES = 2 * SECONDS_PER_DAY
+
+
+def _pairs(counts: Column) -> Column:
+    """Purchases times earlier visits, from ``(item, count)`` of 2 * time, plus 1 for visits.
+
+    In this order the purchases of a time come before its visits, so equal times don't pair.
+    """
+    def step(seen, c):
+        visits, pairs, count = seen["visits"], seen["pairs"], c["count"].cast("long")
+        is_visit = c["item"] % 2 != 0
+        return F.struct(F.when(is_visit, visits + count).otherwise(visits).alias("visits"),
+                        F.when(is_visit, pairs).otherwise(pairs + count * visits).alias("pairs"))
+
+    start = F.struct(F.lit(0).cast("long").alias("visits"), F.lit(0).cast("long").alias("pairs"))
+    by_time = F.sort_array(F.transform(counts, lambda c: F.struct(c["item"].alias("item"), c["count"].alias("count"))))
+    return F.aggregate(by_time, start, step, lambda seen: seen["pairs"])
+
+
+def pairs_by_part(events: DataFrame) -> DataFrame:
+    """``(clientId, productId, day, pairs)`` of ``events (clientId, productId, t, is_visit)``.
+
+    Pairs within each day, and in a row without a day those across days.
+    """
+    day, kind = F.floor(F.col("t") / SECONDS_PER_DAY), F.col("is_visit").cast("long")
+    parts = F.array(F.struct(day.alias("day"), (F.pmod("t", F.lit(SECONDS_PER_DAY)) * 2 + kind).alias("value")),
+                    F.struct(F.lit(None).cast("long").alias("day"), (day * 2 + kind).alias("value")))
+    return (events.select(*KEY, F.inline(parts)).groupBy(*KEY, "day")
+            .agg(F.expr(f"approx_top_k(value, {VALUES}, {VALUES})").alias("counts"))
+            .select(*KEY, "day", _pairs(F.col("counts")).alias("pairs")))
+
+
+def _totals_writer(spark: SparkSession, parts_dir: str, out_dir: str):
+    """A ``foreachBatch`` function that stores the changed parts, and then the totals of their keys."""
+    write_parts, write_totals = batch_writer(parts_dir), batch_writer(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_parts(batch.where("pairs > 0"), batch_id)
+        changed = spark.read.schema(PARTS).parquet(f"{parts_dir}/{BATCH_COL}={batch_id}").select(*KEY).distinct()
+        parts = read_latest(spark, parts_dir, [*KEY, "day"], PARTS).join(changed, KEY, "left_semi")
+        write_totals(parts.groupBy(*KEY).agg(F.sum("pairs").alias("visits_before")), batch_id)
+
+    return write
 
 
 def visits_before_purchase_stream(spark: SparkSession, visit_dir: str, purchase_dir: str,
@@ -121,22 +88,13 @@ def visits_before_purchase_stream(spark: SparkSession, visit_dir: str, purchase_
     events = (visits.rows.select("clientId", "productId", sec.alias("t"), F.lit(True).alias("is_visit"))
               .unionByName(purchases.rows.select("clientId", "productId", sec.alias("t"),
                                                  F.lit(False).alias("is_visit"))))
-    days = events.withColumn("day", F.floor(F.col("t") / SECONDS_PER_DAY)).groupBy("clientId", "productId", "day").applyInPandasWithState(
-        _pair_counter(), DAY_TOTALS, DAY_STATE, "Append", GroupStateTimeout.NoTimeout)
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
 
-    # One query follows the days, a second one, fed by its results, the totals of their keys.
-    changed = f"{checkpoint_dir}/changed-days"
-    queries = [trig(days.writeStream.format("parquet").option("path", changed)
-                    .option("checkpointLocation", f"{checkpoint_dir}/days")).start()]
-    if available_now:
-        run_until_idle(queries)
-    totals = (spark.readStream.schema(DAY_TOTALS).parquet(changed).groupBy("clientId", "productId")
-              .applyInPandasWithState(_day_merger(), OUTPUT, KEY_STATE, "Update", GroupStateTimeout.NoTimeout))
-    queries.append(trig(totals.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir))
-                        .option("checkpointLocation", f"{checkpoint_dir}/pairs")).start())
+    queries = [trig(pairs_by_part(events).writeStream.outputMode("update")
+                    .foreachBatch(_totals_writer(spark, f"{checkpoint_dir}/pairs-by-part", out_dir))
+                    .option("checkpointLocation", f"{checkpoint_dir}/pairs")).start()]
     if rejects_dir:
         for name, parsed in (("visits", visits), ("purchases", purchases)):
             queries.append(trig(parsed.rejects.writeStream.format("parquet")
@@ -146,6 +104,4 @@ def visits_before_purchase_stream(spark: SparkSession, visit_dir: str, purchase_
 
 
 def read_visits_before_purchase(spark: SparkSession, out_dir: str):
-    latest = read_latest(spark, out_dir, ["clientId", "productId"],
-                         "clientId string, productId string, visits_before bigint")
-    return latest.where(F.col("visits_before") > 0)
+    return read_latest(spark, out_dir, KEY, OUTPUT)

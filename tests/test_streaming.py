@@ -86,6 +86,24 @@ def test_visit_stream_accepts_visits_after_their_purchases(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rj/purchases").count() == 1
 
 
+def test_visit_stream_counts_all_keys_in_built_in_aggregates(spark, tmp_path):
+    # Crowded seconds, several days, times before 1970, and batches of one file each.
+    at = lambda i: (dt.datetime(1969, 12, 30) + dt.timedelta(seconds=i * 40_000 % 400_000)).strftime("%d.%m.%Y %H:%M:%S")
+    visits, purchases = [f"{at(i)} c{i % 2} p" for i in range(300)], [f"{at(3 * i)} c{i % 2} p x{i}" for i in range(100)]
+    vdir, pdir = f"{tmp_path}/v", f"{tmp_path}/p"
+    for i in range(0, 300, 150):
+        land(spark, vdir, visits[i:i + 150], i)
+    land(spark, pdir, purchases, 0)
+    queries = SC.visits_before_purchase_stream(spark, vdir, pdir, f"{tmp_path}/out", f"{tmp_path}/ck", files_per_batch=1)
+    SO.run_until_idle(queries)
+    # An operator that calls Python for each key is too slow for millions of keys.
+    assert {o["operatorName"] for q in queries for o in q.lastProgress["stateOperators"]} == {"stateStoreSave"}
+    v = parse_visit_lines(spark.createDataFrame(list(enumerate(visits)), "line_id bigint, line string")).rows
+    p = parse_purchase_lines(spark.createDataFrame(list(enumerate(purchases)), "line_id bigint, line string")).rows
+    want = sorted(tuple(r) for r in C.visits_before_purchase(v, p).collect())
+    assert want and sorted(tuple(r) for r in SC.read_visits_before_purchase(spark, f"{tmp_path}/out").collect()) == want
+
+
 def test_command_line_stream(spark, tmp_path):
     from eventlens import jobs
     land(spark, f"{tmp_path}/in", order_lines(), 0)
